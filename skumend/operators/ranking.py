@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skumend.functions.columns import asc_last
+from skumend.functions.columns import asc_last, null_last_struct
 from skumend.sources.tables import ensure_checkpoint_dir
 
 _PID = "_range_part"
@@ -61,8 +61,8 @@ def running_total(
     group = list(group)
     n = _partitions(df, num_partitions)
     # The range id depends on sampled bounds, so it is computed once and
-    # materialised: both branches below (and any task retried after an
-    # executor loss) then see the same ids.
+    # materialised: every branch below (and any task retried after an
+    # executor loss) then sees the same ids.
     ranged = materialise(
         df.repartitionByRange(n, *asc_last(group + list(order))).withColumn(_PID, F.spark_partition_id())
     )
@@ -73,21 +73,34 @@ def running_total(
     )
     local = ranged.withColumn("_local", F.sum(weight).over(slice_w))
 
-    totals = ranged.groupBy(_PID, *group).agg(F.sum(weight).alias("_slice_total"))
-    before_w = (
-        Window.partitionBy(*group)
-        .orderBy(_PID)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Only a group that is first or last in its range can continue in another
+    # range, so at most 2 * n groups need an offset.  Their per-range totals
+    # are at most 3 * n rows: small enough to broadcast whatever the data size.
+    ends = ranged.groupBy(_PID).agg(
+        F.min(null_last_struct(group)).alias("_lo"), F.max(null_last_struct(group)).alias("_hi")
+    )
+    boundary = (
+        ends.select(F.explode(F.array("_lo", "_hi")).alias("_g"))
+        .select(*[F.col(f"_g.{g}").alias(g) for g in group])
+        .distinct()
+    )
+    touching = ranged.join(
+        F.broadcast(boundary), [ranged[g].eqNullSafe(boundary[g]) for g in group], "left_semi"
+    )
+    totals = touching.groupBy(_PID, *group).agg(F.sum(weight).alias("_slice_total"))
+    before_w = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.sum("_slice_total").over(before_w)).where(
+        F.col("_offset").isNotNull()
+    )
+    offsets = offsets.select(
+        F.col(_PID).alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group], "_offset"
     )
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_slice_total").over(before_w), F.lit(0))
-    ).drop("_slice_total")
 
-    cond = [local[_PID] == offsets[_PID]] + [local[g].eqNullSafe(offsets[g]) for g in group]
-    joined = local.join(offsets, cond, "inner")
+    cond = [local[_PID] == offsets["_o_pid"]] + [local[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group]
+    joined = local.join(F.broadcast(offsets), cond, "left")
     return joined.select(
         *[local[c] for c in df.columns],
-        (local["_local"] + offsets["_offset"]).cast("long").alias(out),
+        (local["_local"] + F.coalesce(offsets["_offset"], F.lit(0))).cast("long").alias(out),
     )
 
 

@@ -25,7 +25,8 @@ from skumend.operators.keys import distinct_on, duplicate_count, rekey_duplicate
 from skumend.operators.merge import upsert
 from skumend.operators.summary import count_by, refresh_summary
 from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER, SUMMARY, SUMMARY_COLUMNS
-from skumend.sources.tables import Version, VersionWriter, committed
+from skumend.sources.feed import feed_batch, products_table, read_table, summary_table
+from skumend.sources.tables import Version, VersionWriter, committed, ensure_table, scratch_dir
 
 
 class NullKeyError(ValueError):
@@ -87,6 +88,7 @@ def ingest(
     prev_summary: DataFrame | None = None,
     drop_stale: bool = False,
     on_step: Callable[[str], None] | None = None,
+    before_commit: Callable[[VersionWriter], None] | None = None,
 ) -> IngestResult:
     """Run the whole job for one batch and commit a new version at ``out_dir``.
 
@@ -95,7 +97,8 @@ def ingest(
     any write when a key is NULL, refuses an ``out_dir`` that holds a
     committed version or equals ``prev_dir``, and ignores the leftovers of a
     stopped attempt at ``out_dir``.  ``on_step`` is called with each table
-    name after that table is written.
+    name after that table is written; ``before_commit`` may write further
+    tables of the version before it is committed.
     """
     if prev_dir is not None and prev_dir.rstrip("/") == out_dir.rstrip("/"):
         raise ValueError("the output folder must differ from the previous version")
@@ -123,6 +126,116 @@ def ingest(
     step("summary")
     report = writer.write("report", ingest_report(batch, staged, products, summary))
     step("report")
+    if before_commit is not None:
+        before_commit(writer)
     version = writer.commit()
     step("commit")
     return IngestResult(version, products, summary, report)
+
+
+class IngestStopped(RuntimeError):
+    """Raised by a restart drill to stop a run part-way."""
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two DataFrames hold the same multiset of rows."""
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def _feed_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, **kwargs) -> IngestResult:
+    """One run of the whole job: the staged feed into the stored tables of ``data_dir``."""
+    batch = feed_batch(read_table(spark, data_dir, "feed_rows"))
+    return ingest(
+        spark,
+        batch,
+        out_dir or scratch_dir(spark, "version"),
+        prev_products=products_table(spark, data_dir),
+        prev_summary=summary_table(spark, data_dir),
+        **kwargs,
+    )
+
+
+def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job on the staged feed; returns the new products version."""
+    return _feed_run(spark, data_dir).products
+
+
+def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary the whole job writes next to the new products."""
+    return _feed_run(spark, data_dir).summary
+
+
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row audit report the whole job writes."""
+    return _feed_run(spark, data_dir).report
+
+
+def ingest_rerun_same_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job twice on the same feed; the second run must change nothing.
+
+    The second run reads the first run's committed version and writes its
+    own.  Raises if the summaries or reports of the two runs differ; returns
+    the second run's products.
+    """
+    first = _feed_run(spark, data_dir)
+    batch = feed_batch(read_table(spark, data_dir, "feed_rows"))
+    second = ingest(spark, batch, scratch_dir(spark, "version"), prev_dir=first.version.path)
+    if not same_rows(first.summary, second.summary):
+        raise AssertionError("the second run changed the summary")
+    if not same_rows(first.report, second.report):
+        raise AssertionError("the second run changed the report")
+    return second.products
+
+
+def ingest_restart_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "products") -> DataFrame:
+    """Restart drill: stop a run after one of its tables is written, then run it again.
+
+    The restarted run uses the same inputs and output folder; the stopped
+    attempt's tables stay uncommitted and are never read.  Returns the
+    restarted run's products.
+    """
+    out_dir = scratch_dir(spark, "version")
+
+    def stop(step: str) -> None:
+        if step == stop_after:
+            raise IngestStopped(f"stopped after writing {step}")
+
+    try:
+        _feed_run(spark, data_dir, out_dir, on_step=stop)
+    except IngestStopped:
+        pass
+    else:
+        raise AssertionError(f"the drill never reached step {stop_after!r}")
+    return _feed_run(spark, data_dir, out_dir).products
+
+
+def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make sure ``products`` and ``product_counts`` exist under ``data_dir``.
+
+    A missing table is created empty with its fixed schema; an existing one
+    is left exactly as it is.  Returns the products table.
+    """
+    base = data_dir.rstrip("/")
+    products = ensure_table(spark, f"{base}/products.parquet", PRODUCT)
+    ensure_table(spark, f"{base}/product_counts.parquet", SUMMARY)
+    return products
+
+
+def apply_batch(target: DataFrame, batch: DataFrame, key: str = "sku") -> DataFrame:
+    """``target`` after one batch is renamed, reduced to one record per key and upserted."""
+    _, first = repaired_batch(batch, key)
+    return upsert(target.select(*PRODUCT_COLUMNS), first, key)
+
+
+def load_batches(spark: SparkSession, batches: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Load batches one after another into an empty table, refreshing the summary after each.
+
+    Returns ``(products, summary)``; names whose products all moved keep the
+    count of the last load that still held them.
+    """
+    products = empty_products(spark)
+    summary = empty_summary(spark)
+    for batch in batches:
+        products = apply_batch(products, batch)
+        summary = refresh_summary(summary, count_by(products))
+    return products, summary

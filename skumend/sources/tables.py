@@ -16,6 +16,7 @@ written and read through Spark, so it works on any shared file system.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -26,22 +27,32 @@ from pyspark.sql.types import StructType
 COMMIT = "_commit"
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the session's shared ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
-    return f"{base.rstrip('/')}/skumend/{label}-{uuid.uuid4().hex[:12]}"
-
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job output: ``spark.checkpoint.dir``.
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's checkpoint folder at ``spark.checkpoint.dir``."""
+    On a cluster the setting must name a folder every executor can reach.  A
+    local session without it gets a private folder, made once per session.
+    The context's checkpoint folder is pointed at the same place.
+    """
     sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints and job output")
+        base = tempfile.mkdtemp(prefix="skumend-")
     if sc.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints")
         sc.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, not yet existing folder name under the shared folder."""
+    return f"{shared_dir(spark)}/skumend/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
+    shared_dir(spark)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
