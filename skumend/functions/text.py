@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _name_form(value: str | None) -> str | None:
@@ -25,13 +26,13 @@ def _sku_form(value: str | None) -> str | None:
     return value.strip().upper()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def buyer_name_form(values: pd.Series) -> pd.Series:
     """NFC, outer white space removed, inner runs made one space, lower-cased."""
     return values.map(_name_form)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def sku_form(values: pd.Series) -> pd.Series:
     """Outer white space removed, upper-cased by the Unicode default rules."""
     return values.map(_sku_form)

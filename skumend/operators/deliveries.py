@@ -199,7 +199,7 @@ def replay_summary(
     count after each run where it changed.
     """
     runs, _ = delivery_batches(records, deliveries)
-    winners_all = _all_writes(records, deliveries)
+    winners_all = all_writes(records, deliveries)
     # Previous holder of each written key: the write just before, else the stored row.
     numbered = number_occurrences(
         winners_all.select("sku", "delivered_at", "delivery_id", "name"), "sku", ["delivered_at", "delivery_id", "name"]
@@ -256,9 +256,22 @@ def replay_summary(
     return kept.unionByName(fresh)
 
 
-def _all_writes(records: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Every upserted row of every run: ``name, sku, description, delivery_id, delivered_at``."""
-    runs, batches = delivery_batches(records, deliveries)
+def all_writes(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every upserted row of every staged delivery's run."""
+    runs = deliveries.where(F.col("status") == "staged").select("delivery_id", "delivered_at")
+    return run_writes(records, runs)
+
+
+def run_writes(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows each delivery's run upserts: ``name, sku, description, delivery_id, delivered_at``.
+
+    ``runs`` is ``(delivery_id, delivered_at)``; records of other deliveries
+    are ignored.  A run renames its own records (the n-th of a SKU gets
+    ``-dup-<n-1>``) and keeps the first record per resulting SKU.
+    """
+    batches = records.join(runs.select("delivery_id"), "delivery_id", "left_semi").select(
+        "delivery_id", *PRODUCT_COLUMNS
+    )
     rekeyed = rekey_duplicates(batches, "sku", RECORD_ORDER, partition_by=["delivery_id"])
     written = distinct_on(rekeyed, "sku", RECORD_ORDER, partition_by=["delivery_id"])
-    return written.join(runs, "delivery_id")
+    return written.join(runs.select("delivery_id", "delivered_at"), "delivery_id")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from skumend.schemas import PRODUCT
 
@@ -125,7 +125,7 @@ def record_problem(text: str | None, expected_fields: int = 3, key_field: int =
     return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def record_problem_udf(records: pd.Series) -> pd.Series:
     """Arrow-batched ``record_problem`` over a column of raw records."""
     return records.map(record_problem)
