@@ -26,8 +26,10 @@ def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending deliveries rejected whole, with their first bad record and counts."""
-    raw = read_table(spark, data_dir, "feed_text")
-    return quarantine(raw, read_table(spark, data_dir, "feed_deliveries"))
+    deliveries = read_table(spark, data_dir, "feed_deliveries")
+    pending = pending_deliveries(deliveries).select("delivery_id")
+    raw = read_table(spark, data_dir, "feed_text").join(pending, "delivery_id", "left_semi")
+    return quarantine(raw, deliveries)
 
 
 def accepted_deliveries(raw: DataFrame, deliveries: DataFrame, rejected: DataFrame) -> DataFrame:
