@@ -59,7 +59,8 @@ def resent(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     A delivery's content is the set of its ``(line_no, name, sku,
     description)`` records.  Contents are compared by a 128-bit fingerprint:
     an order-independent sum of two independent 64-bit row hashes plus the
-    record count, computed with a hash aggregate per delivery.
+    record count, computed with a hash aggregate per delivery; candidate
+    copies are then confirmed record by record.
     """
     rows = records.select("delivery_id", "line_no", "name", "sku", "description").distinct()
     cols = [F.col(c) for c in ("line_no", "name", "sku", "description")]
@@ -76,9 +77,29 @@ def resent(records: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.min(F.struct("delivered_at", "delivery_id")).alias("_orig")
     )
     joined = dated.join(firsts, ["_n", "_s1", "_s2"])
-    return joined.where(F.col("delivery_id") != F.col("_orig.delivery_id")).select(
-        "delivery_id", F.col("_orig.delivery_id").alias("original_id"), "delivered_at"
+    candidates = joined.where(F.col("delivery_id") != F.col("_orig.delivery_id")).select(
+        "delivery_id", F.col("_orig.delivery_id").alias("original_id"), "delivered_at", "_n"
     )
+    # Equal fingerprints are confirmed record by record, so a hash collision
+    # can never report a copy.  Only candidate copies and their originals
+    # are read again.
+    copy = rows.join(candidates.select("delivery_id", "original_id"), "delivery_id")
+    orig = rows.select(
+        F.col("delivery_id").alias("_o_id"),
+        F.col("line_no").alias("_o_line"),
+        *[F.col(c).alias(f"_o_{c}") for c in ("name", "sku", "description")],
+    )
+    same = copy.join(
+        orig,
+        (copy["original_id"] == orig["_o_id"])
+        & (copy["line_no"] == orig["_o_line"])
+        & copy["name"].eqNullSafe(orig["_o_name"])
+        & copy["sku"].eqNullSafe(orig["_o_sku"])
+        & copy["description"].eqNullSafe(orig["_o_description"]),
+    )
+    matched = same.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_matched"))
+    confirmed = candidates.join(matched, "delivery_id").where(F.col("_matched") == F.col("_n"))
+    return confirmed.select("delivery_id", "original_id", "delivered_at")
 
 
 def overtaken(deliveries: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

@@ -52,3 +52,32 @@ def test_replay_and_summary_match_a_run_by_run_replay(spark, data_root, folder):
     summary = Counter(tuple(r) for r in merging.ingest_deliveries_in_order_summary(spark, data_dir).collect())
     assert products == expected_products
     assert summary == expected_summary
+
+
+def python_resent(data_dir):
+    rows = pq.read_table(f"{data_dir}/feed_rows.parquet").to_pylist()
+    deliveries = {d["delivery_id"]: d for d in pq.read_table(f"{data_dir}/feed_deliveries.parquet").to_pylist()}
+    content: dict[int, set] = {}
+    for r in rows:
+        if deliveries.get(r["delivery_id"], {}).get("status") == "staged":
+            content.setdefault(r["delivery_id"], set()).add((r["line_no"], r["name"], r["sku"], r["description"]))
+    groups: dict[frozenset, list[int]] = {}
+    for d, recs in content.items():
+        groups.setdefault(frozenset(recs), []).append(d)
+    out = set()
+    for members in groups.values():
+        ordered = sorted(members, key=lambda d: (deliveries[d]["delivered_at"], d))
+        for d in ordered[1:]:
+            out.add((d, ordered[0], deliveries[d]["delivered_at"]))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resent_deliveries_match_a_set_comparison(spark, data_root, folder):
+    from skumend.plans import feed_audit
+
+    data_dir = f"{data_root}/{folder}"
+    got = {(r[0], r[1], r[2]) for r in feed_audit.resent_deliveries(spark, data_dir).collect()}
+    expected = {(d, o, t.replace(tzinfo=None)) for d, o, t in python_resent(data_dir)}
+    assert got == expected
+    assert expected or folder == "odd"
