@@ -114,12 +114,19 @@ class VersionWriter:
     def table_path(self, table: str) -> str:
         return f"{self.path}/{self.attempt}/{table}"
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as ``table`` of this attempt and return it read back."""
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as ``table`` of this attempt and return it read back.
+
+        With ``partition_by`` the table is laid out in one folder per value,
+        so readers filtering on those columns skip the other folders.
+        """
         target = self.table_path(table)
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         self.tables.append(table)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
     def commit(self) -> Version:
         record = self.spark.createDataFrame([(self.attempt,)], "attempt string")

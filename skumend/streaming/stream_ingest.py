@@ -10,8 +10,9 @@ Replaying runs one by one is not needed.  The table after all runs holds,
 for each key, the row of the last run that wrote it.  So the state kept
 between micro-batches is:
 
-``records``  the distinct records seen so far, as one append-only chunk per
-             version (a late record of a delivery re-ranks that delivery);
+``records``  the distinct records seen so far, one append-only chunk per
+             version, laid out by chunk and delivery (a late record of a
+             delivery re-ranks that delivery, reading only its folders);
 ``winners``  per written key, the winning run and its values;
 ``products`` the stored products with the winners applied;
 ``counts``   products per buyer, maintained from +1/-1 changes.
@@ -182,20 +183,41 @@ class DeliveryStreamMerge:
         prev = load_state(spark, self.state_dir, self.base_products, before=batch_id)
         # Copies of a (delivery_id, line_no) carry the same values.
         records = batch.select(*RECORD_KEY, *PRODUCT_COLUMNS).distinct()
-        seen = spark.read.parquet(*prev.chunks) if prev.chunks else None
-        if seen is not None:
+        # Stored records are laid out by chunk and delivery, so only the
+        # folders of committed chunks and of the deliveries in this
+        # micro-batch are read.  The ids are as many as the deliveries one
+        # micro-batch touches.
+        ids = [r["delivery_id"] for r in batch.select("delivery_id").distinct().collect()]
+        root = f"{self.state_dir}/records"
+        seen = None
+        if prev.chunks and ids:
+            seen = (
+                spark.read.schema(f"{FEED_ROWS_SCHEMA}, chunk string")
+                .parquet(root)
+                .where(F.col("chunk").isin(prev.chunks) & F.col("delivery_id").isin(ids))
+                .select(*RECORD_KEY, *PRODUCT_COLUMNS)
+            )
             records = records.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
         writer = VersionWriter(spark, target)
-        fresh = writer.write("records", records)
+        chunk = f"{batch_id}-{writer.attempt}"
+        records.withColumn("chunk", F.lit(chunk)).write.mode("append").partitionBy("chunk", "delivery_id").parquet(
+            root
+        )
+        fresh = (
+            spark.read.schema(f"{FEED_ROWS_SCHEMA}, chunk string")
+            .parquet(root)
+            .where(F.col("chunk") == chunk)
+            .select(*RECORD_KEY, *PRODUCT_COLUMNS)
+        )
         if fresh.limit(1).count() == 0:
             # Nothing new: no version, the previous one stays current.
             return
-        touched = fresh.select("delivery_id").distinct()
         affected = fresh
         if seen is not None:
+            touched = fresh.select("delivery_id").distinct()
             affected = fresh.unionByName(seen.join(touched, "delivery_id", "left_semi"))
         apply_run_writes(writer, prev, run_writes(affected, self.runs))
-        chunk_list = [*prev.chunks, writer.table_path("records")]
+        chunk_list = [*prev.chunks, chunk]
         writer.write("chunks", spark.createDataFrame([(c,) for c in chunk_list], "path string"))
         writer.commit()
 
