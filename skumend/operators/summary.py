@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from skumend.functions.columns import asc_last
 
 
+def row_count(df: DataFrame, out: str = "rows") -> DataFrame:
+    """One row: the number of rows of ``df`` (a partial and a final aggregate, no data moved)."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias(out))
+
+
 def count_by(df: DataFrame, group: str = "name", out: str = "no_of_products") -> DataFrame:
     """Rows per group value as a 32-bit integer; NULL forms one group.
 

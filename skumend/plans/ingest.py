@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skumend.operators.keys import distinct_on, duplicate_count, rekey_duplicates
 from skumend.operators.merge import upsert
-from skumend.operators.summary import count_by, refresh_summary
+from skumend.operators.summary import count_by, refresh_summary, row_count
 from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER, SUMMARY, SUMMARY_COLUMNS
 from skumend.sources.feed import feed_batch, products_table, read_table, summary_table
 from skumend.sources.tables import Version, VersionWriter, committed, ensure_table, scratch_dir
@@ -73,8 +73,8 @@ def ingest_report(batch: DataFrame, staged: DataFrame, products: DataFrame, summ
     """One row: surplus keys before and after renaming and the written table sizes."""
     before = duplicate_count(batch).select(F.col("duplicates").alias("duplicates_before"))
     after = duplicate_count(staged).select(F.col("duplicates").alias("duplicates_after"))
-    rows = products.agg(F.count(F.lit(1)).alias("product_rows"))
-    srows = summary.agg(F.count(F.lit(1)).alias("summary_rows"))
+    rows = row_count(products, "product_rows")
+    srows = row_count(summary, "summary_rows")
     # Four one-row aggregates side by side.
     return before.crossJoin(after).crossJoin(rows).crossJoin(srows)
 

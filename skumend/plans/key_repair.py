@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumend.operators import keys
-from skumend.schemas import PRODUCT_COLUMNS, RECORD_ORDER
+from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER
 from skumend.sources.feed import feed_batch, read_table, staged_records
-from skumend.sources.tables import scratch_dir
+from skumend.sources.tables import scratch_dir, stage_like
 
 
 def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,7 @@ def stage_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     batch = _batch(spark, data_dir)
     check_keys(batch)
-    path = scratch_dir(spark, "staging")
-    batch.select(*PRODUCT_COLUMNS).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stage_like(batch, PRODUCT, scratch_dir(spark, "staging"))
 
 
 def occurrence_number(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,8 +96,8 @@ def duplicate_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: products rows, surplus duplicate keys in products, stored summary rows."""
     products = products_table(spark, data_dir)
-    rows = products.agg(F.count(F.lit(1)).alias("product_rows"))
+    rows = sm.row_count(products, "product_rows")
     dups = keys.duplicate_count(products, "sku").select(F.col("duplicates").alias("duplicate_keys"))
-    srows = summary_table(spark, data_dir).agg(F.count(F.lit(1)).alias("summary_rows"))
+    srows = sm.row_count(summary_table(spark, data_dir), "summary_rows")
     # Three one-row aggregates side by side.
     return rows.crossJoin(dups).crossJoin(srows)

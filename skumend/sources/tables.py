@@ -142,3 +142,30 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def table_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a stored Parquet table, all columns or the named ones (pruned at the scan)."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store ``df`` at ``path`` and return it read back.
+
+    ``append`` adds rows to an existing table; the default refuses an
+    existing path, so a new version never replaces one that may be read.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stage_like(df: DataFrame, schema: StructType, scratch: str) -> DataFrame:
+    """Hold one batch in a per-run table shaped like its target.
+
+    Columns are taken by name in the target's order and cast to its types;
+    the batch is written to the fresh folder ``scratch`` and read back, so
+    later steps read the staged copy instead of recomputing the batch.
+    """
+    shaped = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return write_table(shaped, scratch)
