@@ -67,3 +67,21 @@ def test_stream_ingest_equals_delivery_replay(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     streamed = stream_ingest.stream_ingest_deliveries(spark, data_dir)
     assert_same(streamed, reference_sql("ingest_deliveries_in_order"), data_dir)
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_rerun_same_batch, ingest.ingest_restart_after_stop])
+def test_rerun_and_restart_end_with_one_runs_products(spark, data_root, job):
+    data_dir = f"{data_root}/odd"
+    assert_same(job(spark, data_dir), reference_sql("ingest_run"), data_dir)
+
+
+def test_ensure_tables_creates_missing_and_keeps_existing(spark, scratch):
+    from skumend.schemas import PRODUCT, SUMMARY
+
+    folder = f"{scratch}/tables"
+    created = ingest.ensure_tables(spark, folder)
+    assert created.count() == 0 and created.schema == PRODUCT
+    spark.createDataFrame([("Ann", "k", "x")], PRODUCT).write.mode("append").parquet(f"{folder}/products.parquet")
+    again = ingest.ensure_tables(spark, folder)
+    assert [tuple(r) for r in again.collect()] == [("Ann", "k", "x")]
+    assert spark.read.parquet(f"{folder}/product_counts.parquet").schema == SUMMARY
