@@ -24,10 +24,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skumend.llm.storage import small, stored
+
 SHINGLE = 5
 BLOCKS, RADIUS = 4, 11
-#: Largest number of rows of an item table that is sent to every executor; beyond it Spark shuffles the join.
-MAX_BROADCAST_ROWS = 1_000_000
 
 _BLOCK_BITS = 64 // BLOCKS
 _FLIPS = [
@@ -80,10 +80,6 @@ def _block(fingerprint: Column, number: Column) -> Column:
     return shifted.bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else df
-
-
 def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, n_words)``: the best copy of each item in each document.
 
@@ -98,13 +94,11 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
         .select("item_id", "words", F.size("words").alias("n_words"))
     )
     places = items.select("n_words", F.posexplode(shingles(F.col("words"))).alias("at", "shingle")).distinct()
-    hits = docs.select("doc_id", F.posexplode(shingles(F.col("words"))).alias("place", "shingle")).join(_small(places), "shingle")
-    starts = hits.groupBy("doc_id").agg(
-        F.collect_set(F.struct((F.col("place") - F.col("at")).alias("first"), "n_words")).alias("starts")
-    )
-    windows = docs.join(starts, "doc_id").select("doc_id", "words", F.explode("starts").alias("w"))
-    first = F.greatest("w.first", F.lit(0))
-    cut = F.slice("words", first + 1, F.least("w.first", F.lit(0)) + F.col("w.n_words"))
+    hits = docs.select("doc_id", F.posexplode(shingles(F.col("words"))).alias("place", "shingle")).join(small(places), "shingle")
+    starts = hits.select("doc_id", (F.col("place") - F.col("at")).alias("first"), "n_words").distinct()
+    windows = docs.join(small(stored(starts, "windows")), "doc_id")
+    first = F.greatest("first", F.lit(0))
+    cut = F.slice("words", first + 1, F.least("first", F.lit(0)) + F.col("n_words"))
     windows = windows.select("doc_id", first.alias("first_word"), cut.alias("cut"))
     windows = windows.select("*", simhash(F.col("cut")).alias("print"), counted(shingles(F.col("cut"))).alias("shingles"))
     numbers = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
@@ -116,7 +110,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
     flips = F.explode(F.array(*[F.lit(x).cast("long") for x in _FLIPS])).alias("flip")
     index = index.select("*", flips).withColumn("value", _block(F.col("item_print"), F.col("block")).bitwiseXOR(F.col("flip")))
 
-    near = windows.join(_small(index.drop("flip")), ["block", "value"]).where(
+    near = windows.join(small(index.drop("flip")), ["block", "value"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     )
     common = F.size(F.array_intersect("shingles", "item_shingles"))

@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from skumend.llm import packing, quality, secrets, toxicity
 from skumend.llm.decontamination import benchmark_leaks
+from skumend.llm.language_model import score_texts
 from skumend.llm.near_duplicates import near_duplicates
+from skumend.llm.neighbours import nearest_vectors
 from skumend.llm.storage import fold
+from skumend.llm.urls import Rule, judge_urls
 from skumend.sources.feed import read_table
 
+#: Which parts of the web are fetched and which are not; the longest rule that fits decides.
+URL_RULES = (
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+)
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good text; good labels of fold 0 are kept out of the training."""
@@ -68,3 +80,20 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is worth fetching, by rule or by the look of its address."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model of all documents but those of fold 1."""
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skumend.llm.components import components
-from skumend.llm.storage import stored
+from skumend.llm.storage import small, stored
 from skumend.llm.words import mix, shingle_sets, slices, text_bytes
 
 BANDS, ROWS = 25, 5
@@ -223,7 +223,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     near = (percent / 100) - SLACK
     clusters = components(_linked(buckets, "bucket", lambda p: close_sketches(p, near)))
     clusters = clusters.select("node", F.col("component").alias("cluster"))
-    sets = docs.join(clusters, docs["doc_id"] == clusters["node"]).select("cluster", "node", "text")
+    # While the clusters are small enough to be sent to every task, the texts needn't be shuffled.
+    sets = docs.join(small(clusters), docs["doc_id"] == clusters["node"]).select("cluster", "node", "text")
     sets = sets.mapInArrow(_sets(words), "cluster long, node long, payload binary")
     confirmed = _linked(sets, "cluster", lambda p: close_sets(p, percent))
     copies = full.join(nodes.select("node", *same), same).where("doc_id != node")

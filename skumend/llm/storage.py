@@ -22,3 +22,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def fold(doc_id: Column) -> Column:
     """Which of five folds a document is in: CRC-32 of its id as text, modulo 5."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5
+
+
+#: Largest number of short rows that is sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows; beyond that Spark shuffles the join.
+
+    For stored tables of short rows: the rows are counted first.
+    """
+    return F.broadcast(df) if df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else df
