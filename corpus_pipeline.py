@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skumend.llm import packing, quality, secrets
 from skumend.llm.decontamination import benchmark_leaks
 from skumend.llm.near_duplicates import near_duplicates
-from skumend.llm.storage import stored
+from skumend.llm.storage import small, stored
 from skumend.sources.feed import read_table
 
 #: Documents with a lower probability of being good text are dropped.
@@ -38,18 +38,18 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree by 80 % or more."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = small(stored(near_duplicates(docs).where("not kept").select("doc_id"), "dropped"))
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     # Rows that share an id are one document; the first in order of their columns stays.
     first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    rest = docs.join(dropped.unionByName(repeated), "doc_id", "left_anti")
+    rest = docs.join(small(repeated), "doc_id", "left_anti").join(dropped, "doc_id", "left_anti")
     return rest.unionByName(first.join(dropped, "doc_id", "left_anti")).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a copy or near copy of a benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = stored(benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    return docs.join(small(leaks), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
