@@ -35,9 +35,9 @@ from skumend.llm.words import hashed_words, mix, slices, text_bytes
 
 #: Counts up to this one are discounted by the number of entries seen once more often.
 GOOD_TURING = 5
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 6 << 20
 #: Tokens for each bucket.
-BUCKET_TOKENS = 1_500_000
+BUCKET_TOKENS = 1_000_000
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 _BATCHES = "batch long, doc_id binary, train binary, ends binary, dictionary binary, codes binary, n_tokens long"
@@ -53,10 +53,11 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, ends = text_bytes(batch["text"])
         train = batch["train"].to_numpy(zero_copy_only=False).astype(np.uint8)
         for a, b in slices(ends, BATCH_BYTES):
-            words, bounds = hashed_words(data, ends[a : b + 1])
-            tokens = np.insert(words, bounds[1:], END)
+            parts = [hashed_words(data, ends[a + i : a + j + 1]) for i, j in slices(ends[a : b + 1])]
+            lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
+            tokens = np.insert(np.concatenate([words for words, _ in parts]), np.cumsum(lengths), END)
             dictionary, codes = np.unique(tokens, return_inverse=True)
-            stops = bounds[1:] + np.arange(1, b - a + 1)
+            stops = np.cumsum(lengths + 1)
             row = [batch["row"].to_numpy()[a:b], train[a:b], stops, dictionary, codes.astype(np.uint32)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in row), pa.array([len(tokens)])],

@@ -136,8 +136,10 @@ def train(labelled: DataFrame) -> UrlModel:
     if not good or not bad:
         return model
     right = lambda t: sum(n for s, n in good.items() if s >= t) / sum(good.values()) + sum(n for s, n in bad.items() if s < t) / sum(bad.values())
-    best = max(sorted({*good, *bad}, key=abs), key=right)
-    return UrlModel(model.counts, best - 0.005)
+    scores = sorted({*good, *bad})
+    best = max(range(len(scores)), key=lambda i: right(scores[i]))
+    # Half way to the next lower score.
+    return UrlModel(model.counts, (scores[max(0, best - 1)] + scores[best]) / 2)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
