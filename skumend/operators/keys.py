@@ -109,18 +109,18 @@ def rekey_until_unique(
     key: str = "sku",
     order_by: Sequence[str] | None = None,
     marker: str = DUP_MARKER,
-    max_passes: int = 64,
 ) -> DataFrame:
     """Repeat renaming passes until no non-NULL key is held twice.
 
     A pass only changes rows whose key repeats, so later passes touch the
     few collision groups.  Each pass is checkpointed to cut the lineage; the
     checkpoint folder is the session's ``spark.checkpoint.dir``.  NULL keys
-    are left as they are.
+    are left as they are.  Every pass gives at least one more row of each
+    repeated key its final suffix, so the passes come to an end.
     """
     order = _order(df, key, order_by, ())
     current = df
-    for _ in range(max_passes):
+    while True:
         repeated = key_counts(current.where(F.col(key).isNotNull()), key).where(F.col("n") > 1).select(key)
         clashing = current.join(repeated, key, "left_semi")
         if clashing.limit(1).count() == 0:
@@ -128,4 +128,3 @@ def rekey_until_unique(
         settled = current.join(repeated, key, "left_anti").select(*df.columns)
         renamed = rekey_duplicates(clashing.select(*df.columns), key, order, (), marker)
         current = settled.unionByName(renamed).checkpoint(eager=True)
-    raise RuntimeError(f"keys still repeat after {max_passes} renaming passes")

@@ -26,7 +26,7 @@ from skumend.operators.merge import upsert
 from skumend.operators.summary import count_by, refresh_summary, row_count
 from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER, SUMMARY, SUMMARY_COLUMNS
 from skumend.sources.feed import feed_batch, products_table, read_table, summary_table
-from skumend.sources.tables import Version, VersionWriter, committed, ensure_table, scratch_dir
+from skumend.sources.tables import Version, VersionWriter, committed, ensure_table, scratch_dir, stage_like
 
 
 class NullKeyError(ValueError):
@@ -94,7 +94,7 @@ def ingest(
 
     The previous state comes from the committed version at ``prev_dir``, or
     from ``prev_products``/``prev_summary``, or is empty.  It fails before
-    any write when a key is NULL, refuses an ``out_dir`` that holds a
+    any write there when a key is NULL, refuses an ``out_dir`` that holds a
     committed version or equals ``prev_dir``, and ignores the leftovers of a
     stopped attempt at ``out_dir``.  ``on_step`` is called with each table
     name after that table is written; ``before_commit`` may write further
@@ -108,10 +108,11 @@ def ingest(
         prev_products = empty_products(spark)
     if prev_summary is None:
         prev_summary = empty_summary(spark)
-    batch = batch.select(*PRODUCT_COLUMNS)
-    check_keys(batch)
     writer = VersionWriter(spark, out_dir)
     step = on_step or (lambda name: None)
+    # The batch is used three times; its source, which may be CSV text, is read once.
+    batch = stage_like(batch, PRODUCT, scratch_dir(spark, "batch"))
+    check_keys(batch)
 
     rekeyed, _ = repaired_batch(batch)
     staged = writer.write("staging", rekeyed)
@@ -155,6 +156,29 @@ def _feed_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, **
     )
 
 
+def run_twice_report(spark: SparkSession, read_batch: Callable[[], DataFrame], products: DataFrame, summary: DataFrame) -> DataFrame:
+    """Run the job twice on the same input and put both audit reports side by side.
+
+    The second run starts from what the first one stored.  ``read_batch``
+    opens the input anew for each run.  Raises if the second run changed a
+    table; the counts come from the stored tables.
+    """
+    first = ingest(spark, read_batch(), scratch_dir(spark, "version"), prev_products=products, prev_summary=summary)
+    second = ingest(spark, read_batch(), scratch_dir(spark, "version"), prev_dir=first.version.path)
+    if not same_rows(first.products, second.products) or not same_rows(first.summary, second.summary):
+        raise AssertionError("the second run changed a table")
+    reports = []
+    for number, run in enumerate((first, second), start=1):
+        held = duplicate_count(run.version.read(spark, "products")).select(F.col("duplicates").alias("duplicate_keys"))
+        report = run.report.crossJoin(held)  # two one-row tables
+        reports.append(
+            report.select(
+                F.lit(number).alias("run"), "duplicates_before", "duplicates_after", "product_rows", "duplicate_keys", "summary_rows"
+            )
+        )
+    return reports[0].unionByName(reports[1])
+
+
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the staged feed; returns the new products version."""
     return _feed_run(spark, data_dir).products

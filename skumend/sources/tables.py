@@ -5,12 +5,13 @@ deletes its files before the new ones exist.  So a job never rewrites a
 table in place.  Each run writes a *version folder*:
 
     <version>/attempt-<id>/<table>/     Parquet files, one folder per table
-    <version>/_commit/                  one JSON row naming the attempt
+    <version>/_commit/attempt-<id>/     one JSON row naming the attempt
 
 A version is complete only once its ``_commit`` record exists; it is written
 last, after every table of the attempt has its ``_SUCCESS`` marker.  A run
-that stopped part-way leaves an attempt folder without a commit: readers
-never see it and a restart writes a fresh attempt beside it.  Everything is
+that stopped part-way, even while committing, leaves an attempt without a
+complete record: readers never see it and a restart writes a fresh attempt
+beside it.  Everything is
 written and read through Spark, so it works on any shared file system.
 """
 
@@ -66,6 +67,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with data files or partitions of a table directly in it."""
+    try:
+        return not spark.read.format("binaryFile").load(path).select("path").isEmpty()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+
+
 @dataclass(frozen=True)
 class Version:
     """A committed version folder and the attempt that holds its tables."""
@@ -84,7 +95,7 @@ def committed(spark: SparkSession, path: str) -> Version | None:
     """The committed version at ``path``, or None if there is none."""
     path = path.rstrip("/")
     try:
-        rows = spark.read.schema("attempt string").json(f"{path}/{COMMIT}").collect()
+        rows = spark.read.schema("attempt string").json(f"{path}/{COMMIT}/*").collect()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -99,8 +110,9 @@ def committed(spark: SparkSession, path: str) -> Version | None:
 class VersionWriter:
     """Writes the tables of one attempt at a version folder, then commits it.
 
-    Refuses a folder that already holds a committed version.  Leftovers of a
-    stopped attempt are left where they are and ignored.
+    Refuses a folder that already holds a committed version or files of
+    another table.  Leftovers of a stopped attempt are left where they are and
+    ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -108,6 +120,8 @@ class VersionWriter:
         self.path = path.rstrip("/")
         if committed(spark, self.path) is not None:
             raise FileExistsError(f"{self.path} already holds a committed version")
+        if holds_files(spark, self.path):
+            raise FileExistsError(f"{self.path} already holds other files")
         self.attempt = f"attempt-{uuid.uuid4().hex[:12]}"
         self.tables: list[str] = []
 
@@ -130,7 +144,7 @@ class VersionWriter:
 
     def commit(self) -> Version:
         record = self.spark.createDataFrame([(self.attempt,)], "attempt string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMIT}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMIT}/{self.attempt}")
         return Version(self.path, self.attempt)
 
 

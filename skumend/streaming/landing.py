@@ -121,6 +121,7 @@ class LandingMerge:
         )
         writer.write("quarantine", stored.unionByName(rejected))
         writer.write("chunks", spark.createDataFrame([], "path string"))
+        writer.write("pending", spark.createDataFrame([], "delivery_id bigint"))
         writer.commit()
 
 

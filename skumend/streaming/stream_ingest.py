@@ -14,6 +14,7 @@ between micro-batches is:
              version, laid out by chunk and delivery (a late record of a
              delivery re-ranks that delivery, reading only its folders);
 ``winners``  per written key, the winning run and its values;
+``pending``  deliveries with stored records that the manifest doesn't list yet;
 ``products`` the stored products with the winners applied;
 ``counts``   products per buyer, maintained from +1/-1 changes.
 
@@ -48,6 +49,8 @@ from skumend.streaming.versions import (
 
 FEED_ROWS_SCHEMA = "delivery_id bigint, line_no int, name string, sku string, description string"
 RECORD_KEY = ["delivery_id", "line_no"]
+# Versions are numbered by micro-batch, with room after each for those written between two streams.
+VERSIONS_PER_BATCH = 1_000_000
 WINNER_COLUMNS = [*PRODUCT_COLUMNS, "delivery_id", "delivered_at"]
 
 
@@ -76,6 +79,7 @@ class MergeState:
     winners: DataFrame
     counts: DataFrame
     chunks: list[str]
+    pending: DataFrame
 
 
 def initial_state(spark: SparkSession, products: DataFrame) -> MergeState:
@@ -83,7 +87,7 @@ def initial_state(spark: SparkSession, products: DataFrame) -> MergeState:
     winners = spark.createDataFrame(
         [], "name string, sku string, description string, delivery_id bigint, delivered_at timestamp"
     )
-    return MergeState(products, winners, count_by(products), [])
+    return MergeState(products, winners, count_by(products), [], spark.createDataFrame([], "delivery_id bigint"))
 
 
 def load_state(spark: SparkSession, state_dir: str, base_products: DataFrame, before: int | None = None) -> MergeState:
@@ -97,6 +101,7 @@ def load_state(spark: SparkSession, state_dir: str, base_products: DataFrame, be
         version.read(spark, "winners"),
         version.read(spark, "counts"),
         chunks,
+        version.read(spark, "pending"),
     )
 
 
@@ -173,21 +178,29 @@ class DeliveryStreamMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = version_path(self.state_dir, batch_id)
-        if committed(spark, target) is None:
-            self._apply(spark, batch, batch_id, target)
+        number = batch_id * VERSIONS_PER_BATCH
+        if committed(spark, version_path(self.state_dir, number)) is None:
+            self._apply(spark, batch, number)
         if self.after_commit is not None:
             self.after_commit(batch_id)
 
-    def _apply(self, spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
-        prev = load_state(spark, self.state_dir, self.base_products, before=batch_id)
+    def apply_pending(self, spark: SparkSession) -> None:
+        """Apply stored records whose delivery has been listed since they arrived."""
+        version = latest_version(spark, self.state_dir)
+        if version is not None:
+            number = int(version.path.rsplit("=", 1)[1]) + 1
+            self._apply(spark, spark.createDataFrame([], FEED_ROWS_SCHEMA), number)
+
+    def _apply(self, spark: SparkSession, batch: DataFrame, number: int) -> None:
+        prev = load_state(spark, self.state_dir, self.base_products, before=number)
+        listed = prev.pending.join(self.runs, "delivery_id", "left_semi")
         # Copies of a (delivery_id, line_no) carry the same values.
         records = batch.select(*RECORD_KEY, *PRODUCT_COLUMNS).distinct()
         # Stored records are laid out by chunk and delivery, so only the
         # folders of committed chunks and of the deliveries in this
         # micro-batch are read.  The ids are as many as the deliveries one
         # micro-batch touches.
-        ids = [r["delivery_id"] for r in batch.select("delivery_id").distinct().collect()]
+        ids = [r["delivery_id"] for r in batch.select("delivery_id").unionByName(listed).distinct().collect()]
         root = f"{self.state_dir}/records"
         seen = None
         if prev.chunks and ids:
@@ -198,8 +211,8 @@ class DeliveryStreamMerge:
                 .select(*RECORD_KEY, *PRODUCT_COLUMNS)
             )
             records = records.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        writer = VersionWriter(spark, target)
-        chunk = f"{batch_id}-{writer.attempt}"
+        writer = VersionWriter(spark, version_path(self.state_dir, number))
+        chunk = f"{number}-{writer.attempt}"
         records.withColumn("chunk", F.lit(chunk)).write.mode("append").partitionBy("chunk", "delivery_id").parquet(
             root
         )
@@ -209,14 +222,16 @@ class DeliveryStreamMerge:
             .where(F.col("chunk") == chunk)
             .select(*RECORD_KEY, *PRODUCT_COLUMNS)
         )
-        if fresh.limit(1).count() == 0:
+        if fresh.isEmpty() and listed.isEmpty():
             # Nothing new: no version, the previous one stays current.
             return
         affected = fresh
         if seen is not None:
-            touched = fresh.select("delivery_id").distinct()
+            touched = fresh.select("delivery_id").unionByName(listed).distinct()
             affected = fresh.unionByName(seen.join(touched, "delivery_id", "left_semi"))
         apply_run_writes(writer, prev, run_writes(affected, self.runs))
+        arrived = prev.pending.unionByName(fresh.select("delivery_id")).distinct()
+        writer.write("pending", arrived.join(self.runs, "delivery_id", "left_anti"))
         chunk_list = [*prev.chunks, chunk]
         writer.write("chunks", spark.createDataFrame([(c,) for c in chunk_list], "path string"))
         writer.commit()
@@ -233,7 +248,8 @@ def run_feed_stream(
 ) -> str:
     """Stream the staged records at ``feed_path`` into products; return the state folder.
 
-    ``work_dir`` holds the stream's progress (``checkpoint``) and its
+    Records whose delivery ``deliveries`` doesn't list yet are kept and applied
+    by the first call that lists it.  ``work_dir`` holds the stream's progress (``checkpoint``) and its
     versions (``state``); calling again with the same folder resumes.
     """
     work = work_dir.rstrip("/")
@@ -241,6 +257,7 @@ def run_feed_stream(
     handler = DeliveryStreamMerge(f"{work}/state", runs, products, after_commit)
     stream = parquet_stream(spark, feed_path, FEED_ROWS_SCHEMA, max_files_per_trigger)
     run_until_done(stream, handler, f"{work}/checkpoint")
+    handler.apply_pending(spark)
     return f"{work}/state"
 
 

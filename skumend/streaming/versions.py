@@ -26,7 +26,7 @@ def version_path(state_dir: str, batch_id: int) -> str:
 
 def committed_versions(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(version, attempt)`` of every committed version under ``state_dir``."""
-    pattern = f"{state_dir.rstrip('/')}/v=*/{COMMIT}"
+    pattern = f"{state_dir.rstrip('/')}/v=*/{COMMIT}/*"
     try:
         records = spark.read.schema("attempt string").json(pattern)
         return records.select(
