@@ -35,9 +35,9 @@ from skumend.llm.words import hashed_words, mix, slices, text_bytes
 
 #: Counts up to this one are discounted by the number of entries seen once more often.
 GOOD_TURING = 5
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 #: Tokens for each bucket.
-BUCKET_TOKENS = 1_000_000
+BUCKET_TOKENS = 600_000
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 _BATCHES = "batch long, doc_id binary, train binary, ends binary, dictionary binary, codes binary, n_tokens long"
@@ -66,6 +66,14 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """The packed rows one by one; memory freed by the last one is given back before the next."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield {c: batch[c][row] for c in batch.schema.names}
+            pa.default_memory_pool().release_unused()
+
+
 def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind)
 
@@ -109,13 +117,11 @@ def _chances(counts: np.ndarray, words: Discounts, unknown: float) -> np.ndarray
 
 def _ask_words(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                part = {c: batch[c][row] for c in batch.schema.names}
-                dictionary, codes = _numbers(part["dictionary"], np.uint64), _numbers(part["codes"], np.uint32)
-                lengths = np.diff(_numbers(part["ends"], np.int64), prepend=0)
-                counts = np.bincount(codes[np.repeat(_numbers(part["train"], np.uint8) > 0, lengths)], minlength=len(dictionary))
-                yield _by_bucket(dictionary % np.uint64(buckets), part["batch"].as_py(), {"words": dictionary, "counts": counts.astype(np.uint32)})
+        for part in _rows(batches):
+            dictionary, codes = _numbers(part["dictionary"], np.uint64), _numbers(part["codes"], np.uint32)
+            lengths = np.diff(_numbers(part["ends"], np.int64), prepend=0)
+            counts = np.bincount(codes[np.repeat(_numbers(part["train"], np.uint8) > 0, lengths)], minlength=len(dictionary))
+            yield _by_bucket(dictionary % np.uint64(buckets), part["batch"].as_py(), {"words": dictionary, "counts": counts.astype(np.uint32)})
 
     return run
 
@@ -171,21 +177,19 @@ class _Pairs:
 
 def _ask_pairs(words: Discounts, unknown: float, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                part = {c: batch[c][row] for c in batch.schema.names}
-                p = _Pairs(part, words, unknown, buckets)
-                out = _by_bucket(
-                    p.bucket,
-                    part["batch"].as_py(),
-                    {"first": p.first, "second": p.dictionary[p.second], "counts": p.trained, "chance": p.chance[p.second].astype(np.float32), "split": p.split},
-                )
-                runs = [_runs(_numbers(x, np.uint64), _numbers(y, np.uint32)) for x, y in zip(out["first"], out["split"], strict=True)]
-                packed = {k: pa.array([r[i].tobytes() for r in runs], pa.binary()) for i, k in enumerate(("first", "runs", "split"))}
-                yield pa.RecordBatch.from_arrays(
-                    [out["bucket"], out["batch"], packed["first"], packed["runs"], out["second"], out["counts"], out["chance"], packed["split"]],
-                    ["bucket", "batch", "first", "runs", "second", "counts", "chance", "split"],
-                )
+        for part in _rows(batches):
+            p = _Pairs(part, words, unknown, buckets)
+            out = _by_bucket(
+                p.bucket,
+                part["batch"].as_py(),
+                {"first": p.first, "second": p.dictionary[p.second], "counts": p.trained, "chance": p.chance[p.second].astype(np.float32), "split": p.split},
+            )
+            runs = [_runs(_numbers(x, np.uint64), _numbers(y, np.uint32)) for x, y in zip(out["first"], out["split"], strict=True)]
+            packed = {k: pa.array([r[i].tobytes() for r in runs], pa.binary()) for i, k in enumerate(("first", "runs", "split"))}
+            yield pa.RecordBatch.from_arrays(
+                [out["bucket"], out["batch"], packed["first"], packed["runs"], out["second"], out["counts"], out["chance"], packed["split"]],
+                ["bucket", "batch", "first", "runs", "second", "counts", "chance", "split"],
+            )
 
     return run
 
@@ -244,35 +248,33 @@ def back_off(facts: np.ndarray, pairs: Discounts) -> tuple[np.ndarray, np.ndarra
 
 def _score(words: Discounts, unknown: float, pairs: Discounts, split: dict[int, np.ndarray], buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                part = {c: batch[c][row] for c in batch.schema.names}
-                p = _Pairs(part, words, unknown, buckets)
-                answers = sorted(((a["bucket"].as_py(), a["counts"], a["followers"]) for a in part["pair_counts"]), key=lambda a: a[0])
-                home = np.argsort(p.bucket, kind="stable")
-                counts = np.concatenate([_numbers(a[1], np.uint32) for a in answers]).astype(np.int64)
-                facts = np.concatenate([_numbers(a[2], np.float64).reshape(-1, _FACTS) for a in answers])
-                first = p.first[home]
-                new = np.r_[True, (first[1:] != first[:-1]) | (p.bucket[home][1:] != p.bucket[home][:-1])]
-                for i in np.flatnonzero(p.split[home][new] > 1):
-                    facts[i] = split[int(first[new][i])]
-                total, weight = (x[np.cumsum(new) - 1] for x in back_off(facts, pairs))
-                chance = np.where(counts > 0, pairs(counts) * counts / total, weight * p.chance[p.second[home]])
-                score = np.empty(len(home))
-                score[home] = np.log10(chance)
-                starts = np.r_[0, p.ends[:-1]]
-                add = lambda values: pa.array(np.add.reduceat(values, starts))
-                base = np.log10((p.counts + 0.5) / (words.total + 0.5 * (words.distinct + 1)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(_numbers(part["doc_id"], np.int64)),
-                        pa.array(np.diff(p.ends, prepend=0)),
-                        add((p.counts > 0).astype(np.int64)[p.codes]),
-                        add(base[p.codes]),
-                        add(score[p.place]),
-                    ],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score"],
-                )
+        for part in _rows(batches):
+            p = _Pairs(part, words, unknown, buckets)
+            answers = sorted(((a["bucket"].as_py(), a["counts"], a["followers"]) for a in part["pair_counts"]), key=lambda a: a[0])
+            home = np.argsort(p.bucket, kind="stable")
+            counts = np.concatenate([_numbers(a[1], np.uint32) for a in answers]).astype(np.int64)
+            facts = np.concatenate([_numbers(a[2], np.float64).reshape(-1, _FACTS) for a in answers])
+            first = p.first[home]
+            new = np.r_[True, (first[1:] != first[:-1]) | (p.bucket[home][1:] != p.bucket[home][:-1])]
+            for i in np.flatnonzero(p.split[home][new] > 1):
+                facts[i] = split[int(first[new][i])]
+            total, weight = (x[np.cumsum(new) - 1] for x in back_off(facts, pairs))
+            chance = np.where(counts > 0, pairs(counts) * counts / total, weight * p.chance[p.second[home]])
+            score = np.empty(len(home))
+            score[home] = np.log10(chance)
+            starts = np.r_[0, p.ends[:-1]]
+            add = lambda values: pa.array(np.add.reduceat(values, starts))
+            base = np.log10((p.counts + 0.5) / (words.total + 0.5 * (words.distinct + 1)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(_numbers(part["doc_id"], np.int64)),
+                    pa.array(np.diff(p.ends, prepend=0)),
+                    add((p.counts > 0).astype(np.int64)[p.codes]),
+                    add(base[p.codes]),
+                    add(score[p.place]),
+                ],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"],
+            )
 
     return run
 
