@@ -41,7 +41,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic; the labels of fold 0 are kept out of the training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(fold(F.col("doc_id")) != 0).select("doc_id", "toxic")
-    scored = toxicity.toxicity(docs, toxicity.train(docs.join(labels, "doc_id")))
+    scored = toxicity.toxicity(docs, toxicity.train(docs, labels))
     return scored.select(
         "doc_id",
         (fold(F.col("doc_id")) == 0).alias("held_out"),

@@ -26,18 +26,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skumend.llm.storage import stored
+from skumend.llm.storage import stored, stored_by
 from skumend.llm.words import hashed_words, mix, slices, text_bytes
 
 #: Counts up to this one are discounted by the number of entries seen once more often.
 GOOD_TURING = 5
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 4 << 20
 #: Tokens for each bucket.
-BUCKET_TOKENS = 600_000
+BUCKET_TOKENS = 1_000_000
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 _BATCHES = "batch long, doc_id binary, train binary, ends binary, dictionary binary, codes binary, n_tokens long"
@@ -60,7 +61,7 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stops = np.cumsum(lengths + 1)
             row = [batch["row"].to_numpy()[a:b], train[a:b], stops, dictionary, codes.astype(np.uint32)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in row), pa.array([len(tokens)])],
+                [pa.array([number]), *(_packed([x]) for x in row), pa.array([len(tokens)])],
                 ["batch", "doc_id", "train", "ends", "dictionary", "codes", "n_tokens"],
             )
             number += 1
@@ -74,8 +75,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
             pa.default_memory_pool().release_unused()
 
 
+def _packed(arrays: list[np.ndarray]) -> pa.Array:
+    """Each array as compressed bytes; counts and codes take a fraction of their size."""
+    press = zstandard.ZstdCompressor(level=1)
+    return pa.array([press.compress(np.ascontiguousarray(x)) for x in arrays], pa.binary())
+
+
 def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(value.as_buffer()), kind)
 
 
 @dataclass(frozen=True)
@@ -131,7 +138,7 @@ def _by_bucket(bucket: np.ndarray, batch: int, columns: dict[str, np.ndarray]) -
     names, starts = np.unique(bucket[order], return_index=True)
     cuts = [*starts.tolist(), len(order)]
     arrays = {k: v[order] for k, v in columns.items()}
-    packed = [pa.array([v[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for v in arrays.values()]
+    packed = [_packed([v[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]) for v in arrays.values()]
     return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(np.full(len(names), batch)), *packed], ["bucket", "batch", *arrays])
 
 
@@ -144,7 +151,7 @@ def _count_words(table: pa.Table) -> pa.Table:
     parts = np.split(total[place], np.cumsum([len(x) for x in asked])[:-1])
     seen = [_summary(total.astype(np.int64))] + [None] * (len(table) - 1)
     return pa.table(
-        [table["bucket"], table["batch"], pa.array([x.tobytes() for x in parts], pa.binary()), pa.nulls(len(table), pa.binary()), pa.array(seen, pa.list_(pa.int64()))],
+        [table["bucket"], table["batch"], _packed(parts), pa.nulls(len(table), pa.binary()), pa.array(seen, pa.list_(pa.int64()))],
         ["bucket", "batch", "counts", "followers", "seen"],
     )
 
@@ -182,10 +189,10 @@ def _ask_pairs(words: Discounts, unknown: float, buckets: int) -> Callable[[Iter
             out = _by_bucket(
                 p.bucket,
                 part["batch"].as_py(),
-                {"first": p.first, "second": p.dictionary[p.second], "counts": p.trained, "chance": p.chance[p.second].astype(np.float32), "split": p.split},
+                {"first": p.first, "second": _short(p.dictionary[p.second]), "counts": p.trained, "chance": p.chance[p.second].astype(np.float32), "split": p.split},
             )
             runs = [_runs(_numbers(x, np.uint64), _numbers(y, np.uint32)) for x, y in zip(out["first"], out["split"], strict=True)]
-            packed = {k: pa.array([r[i].tobytes() for r in runs], pa.binary()) for i, k in enumerate(("first", "runs", "split"))}
+            packed = {k: _packed([r[i] for r in runs]) for i, k in enumerate(("first", "runs", "split"))}
             yield pa.RecordBatch.from_arrays(
                 [out["bucket"], out["batch"], packed["first"], packed["runs"], out["second"], out["counts"], out["chance"], packed["split"]],
                 ["bucket", "batch", "first", "runs", "second", "counts", "chance", "split"],
@@ -194,6 +201,17 @@ def _ask_pairs(words: Discounts, unknown: float, buckets: int) -> Callable[[Iter
     return run
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    """The low six bytes of each hash: enough to tell the successors of one word apart."""
+    return words.view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _long(short: np.ndarray) -> np.ndarray:
+    words = np.zeros((len(short) // 6, 8), np.uint8)
+    words[:, :6] = short.reshape(-1, 6)
+    return words.view(np.uint64).ravel()
+
+
 def _runs(first: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
     return first[starts], np.diff(np.r_[starts, len(first)]).astype(np.uint32), split[starts]
@@ -206,7 +224,7 @@ _FACTS = GOOD_TURING + 2
 def _count_pairs(table: pa.Table) -> pa.Table:
     """Add up one bucket of pairs; answer every batch with their counts and the facts about each first word."""
     column = lambda name, kind: [_numbers(x, kind) for x in table[name]]
-    firsts, runs, seconds = column("first", np.uint64), column("runs", np.uint32), column("second", np.uint64)
+    firsts, runs, seconds = column("first", np.uint64), column("runs", np.uint32), [_long(x) for x in column("second", np.uint8)]
     first, second = np.repeat(np.concatenate(firsts), np.concatenate(runs)), np.concatenate(seconds)
     _, at, place = np.unique(mix(first * np.uint64(3) + second), return_index=True, return_inverse=True)
     total = np.bincount(place, np.concatenate(column("counts", np.uint32))).astype(np.int64)
@@ -217,7 +235,8 @@ def _count_pairs(table: pa.Table) -> pa.Table:
     facts[:, GOOD_TURING] = np.bincount(owner, np.where(total > GOOD_TURING, total, 0), len(names))
     facts[:, GOOD_TURING + 1] = np.bincount(owner, np.where(total > 0, np.concatenate(column("chance", np.float32))[at], 0), len(names))
     answers = np.split(total[place].astype(np.uint32), np.cumsum([len(x) for x in seconds])[:-1])
-    about = [facts[np.searchsorted(names, x)] for x in firsts]
+    # Column by column, in which small counts compress well; only words that are split have large ones.
+    about = [facts[np.searchsorted(names, x)].astype(np.float32).T for x in firsts]
     # Words that are split get their facts added up over all buckets; they are listed under batch -1.
     split = np.unique(np.concatenate(firsts)[np.concatenate(column("split", np.uint32)) > 1])
     seen = [_summary(total)] + [None] * len(table)
@@ -225,8 +244,8 @@ def _count_pairs(table: pa.Table) -> pa.Table:
         [
             pa.array([*table["bucket"].to_pylist(), table["bucket"][0].as_py()], pa.int64()),
             pa.array([*table["batch"].to_pylist(), -1], pa.int64()),
-            pa.array([*(x.tobytes() for x in answers), split.tobytes()], pa.binary()),
-            pa.array([*(x.tobytes() for x in about), facts[np.searchsorted(names, split)].tobytes()], pa.binary()),
+            _packed([*answers, split]),
+            _packed([*about, facts[np.searchsorted(names, split)]]),
             pa.array(seen, pa.list_(pa.int64())),
         ],
         ["bucket", "batch", "counts", "followers", "seen"],
@@ -253,7 +272,7 @@ def _score(words: Discounts, unknown: float, pairs: Discounts, split: dict[int,
             answers = sorted(((a["bucket"].as_py(), a["counts"], a["followers"]) for a in part["pair_counts"]), key=lambda a: a[0])
             home = np.argsort(p.bucket, kind="stable")
             counts = np.concatenate([_numbers(a[1], np.uint32) for a in answers]).astype(np.int64)
-            facts = np.concatenate([_numbers(a[2], np.float64).reshape(-1, _FACTS) for a in answers])
+            facts = np.concatenate([_numbers(a[2], np.float32).reshape(_FACTS, -1).T for a in answers]).astype(np.float64)
             first = p.first[home]
             new = np.r_[True, (first[1:] != first[:-1]) | (p.bucket[home][1:] != p.bucket[home][:-1])]
             for i in np.flatnonzero(p.split[home][new] > 1):
@@ -297,7 +316,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     that of single words with half a token added to each count.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING)).alias("row"), "text", F.coalesce(train, F.lit(True)).alias("train"))
-    batches = stored(rows.mapInArrow(_encoded, _BATCHES), "texts")
+    batches = stored_by(rows.mapInArrow(_encoded, _BATCHES), "texts", "batch")
     tokens = batches.agg(F.sum("n_tokens")).first()[0] or 0
     buckets = max(8, tokens // BUCKET_TOKENS)
 
@@ -312,8 +331,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     paired = stored(asked.groupBy("bucket").applyInArrow(_count_pairs, _ANSWER), "pairs")
     pairs = Discounts.of(_seen(paired))
     split: dict[int, np.ndarray] = {}
-    for row in paired.where("batch = -1").select("counts", "followers").collect():  # at most a few words for each bucket
-        for word, facts in zip(np.frombuffer(row["counts"], np.uint64).tolist(), np.frombuffer(row["followers"]).reshape(-1, _FACTS), strict=True):
+    shared = paired.where("batch = -1").select("counts", "followers").toArrow()  # at most a few words for each bucket
+    for names, about in zip(shared["counts"], shared["followers"], strict=True):
+        for word, facts in zip(_numbers(names, np.uint64).tolist(), _numbers(about, np.float64).reshape(-1, _FACTS), strict=True):
             split[word] = split.get(word, 0) + facts
     scored = _answered(batches, paired, "pair_counts").mapInArrow(
         _score(words, unknown, pairs, split, buckets), "doc_id long, n_tokens long, n_known long, base_score double, score double"

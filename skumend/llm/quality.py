@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skumend.llm.storage import small
 from skumend.llm.words import hashed_words, slices, text_bytes
 
 #: Bounds of the two samples the classifier is fitted on.
@@ -122,12 +123,13 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
     return QualityModel(mean, scale, w[:-1].astype(np.float32), float(w[-1]), prior)
 
 
-def _sample(docs: DataFrame, limit: int) -> np.ndarray:
-    """Features of about ``limit`` documents (all, if fewer), chosen by a hash of their id."""
+def _sample(docs: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` documents (all, if fewer), chosen by a hash of their id."""
     share = limit / max(1, docs.count())
-    if share < 1:
-        docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
+
+def _features(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = text_bytes(batch["text"])
@@ -145,7 +147,8 @@ def train(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     At most about ``MAX_POSITIVE`` trusted and ``MAX_UNLABELLED`` other
     documents are used.
     """
-    return fit(_sample(docs.join(trusted.distinct(), "doc_id", "left_semi"), MAX_POSITIVE), _sample(docs, MAX_UNLABELLED))
+    positive = docs.join(small(_sample(trusted.distinct(), MAX_POSITIVE)), "doc_id", "left_semi")
+    return fit(_features(positive), _features(_sample(docs, MAX_UNLABELLED)))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

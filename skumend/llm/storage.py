@@ -19,6 +19,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, label: str, key: str) -> DataFrame:
+    """Like ``stored``, laid out by ``key``: joins on it read the rows where they lie instead of shuffling them."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def fold(doc_id: Column) -> Column:
     """Which of five folds a document is in: CRC-32 of its id as text, modulo 5."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5

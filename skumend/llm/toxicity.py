@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skumend.llm.storage import small, stored
 from skumend.llm.words import SLICE_BYTES, hashed_words, slices, text_bytes
 
 #: Bound of each class of labelled documents the model is fitted on.
@@ -224,18 +225,19 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit on ``labelled(doc_id, text, toxic)``; at most about ``MAX_LABELLED`` documents of each label are used.
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``; at most about ``MAX_LABELLED`` documents of each label are used.
 
     A word counts once for each different word before it, so copies of one
     document don't make its words look telling.  Without toxic or without
     clean documents, or without a telling word, every text scores 0.
     """
-    labelled = labelled.where("toxic is not null and doc_id is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = F.when(F.col("toxic") == 1, min(1.0, MAX_LABELLED / counts.get(1, 1))).otherwise(min(1.0, MAX_LABELLED / counts.get(0, 1)))
-    labelled = labelled.where(chosen < share * 1_000_000)
+    labels = labels.where(chosen < share * 1_000_000)
+    labelled = stored(docs.select("doc_id", "text").join(small(labels), "doc_id"), "labelled")
     table = (
         labelled.select("text", "toxic")
         .mapInArrow(_neighbours, "word binary, before long, toxic int")
