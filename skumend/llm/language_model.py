@@ -43,7 +43,7 @@ END, BEGIN = np.uint64(1), np.uint64(2)
 
 _BATCHES = "batch long, doc_id binary, train binary, ends binary, dictionary binary, codes binary, n_tokens long"
 _WORDS = "bucket long, batch long, words binary, counts binary"
-_PAIRS = "bucket long, batch long, first binary, runs binary, second binary, counts binary, chance binary, split binary"
+_PAIRS = "bucket long, batch long, first binary, runs binary, second binary, counts binary, singles binary, split binary"
 _ANSWER = "bucket long, batch long, counts binary, followers binary, seen array<long>"
 
 
@@ -76,13 +76,15 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
 
 
 def _packed(arrays: list[np.ndarray]) -> pa.Array:
-    """Each array as compressed bytes; counts and codes take a fraction of their size."""
+    """Each array as compressed bytes, all lowest bytes first: the higher bytes of counts and codes are mostly equal."""
     press = zstandard.ZstdCompressor(level=1)
-    return pa.array([press.compress(np.ascontiguousarray(x)) for x in arrays], pa.binary())
+    planes = (np.ascontiguousarray(x).reshape(-1).view(np.uint8).reshape(-1, x.itemsize).T for x in arrays)
+    return pa.array([press.compress(np.ascontiguousarray(x)) for x in planes], pa.binary())
 
 
 def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(value.as_buffer()), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(value.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
 @dataclass(frozen=True)
@@ -189,13 +191,13 @@ def _ask_pairs(words: Discounts, unknown: float, buckets: int) -> Callable[[Iter
             out = _by_bucket(
                 p.bucket,
                 part["batch"].as_py(),
-                {"first": p.first, "second": _short(p.dictionary[p.second]), "counts": p.trained, "chance": p.chance[p.second].astype(np.float32), "split": p.split},
+                {"first": p.first, "second": _short(p.dictionary[p.second]), "counts": p.trained, "singles": p.counts[p.second].astype(np.uint32), "split": p.split},
             )
             runs = [_runs(_numbers(x, np.uint64), _numbers(y, np.uint32)) for x, y in zip(out["first"], out["split"], strict=True)]
             packed = {k: _packed([r[i] for r in runs]) for i, k in enumerate(("first", "runs", "split"))}
             yield pa.RecordBatch.from_arrays(
-                [out["bucket"], out["batch"], packed["first"], packed["runs"], out["second"], out["counts"], out["chance"], packed["split"]],
-                ["bucket", "batch", "first", "runs", "second", "counts", "chance", "split"],
+                [out["bucket"], out["batch"], packed["first"], packed["runs"], out["second"], out["counts"], out["singles"], packed["split"]],
+                ["bucket", "batch", "first", "runs", "second", "counts", "singles", "split"],
             )
 
     return run
@@ -221,35 +223,40 @@ def _runs(first: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 _FACTS = GOOD_TURING + 2
 
 
-def _count_pairs(table: pa.Table) -> pa.Table:
+def _count_pairs(words: Discounts, unknown: float) -> Callable[[pa.Table], pa.Table]:
     """Add up one bucket of pairs; answer every batch with their counts and the facts about each first word."""
-    column = lambda name, kind: [_numbers(x, kind) for x in table[name]]
-    firsts, runs, seconds = column("first", np.uint64), column("runs", np.uint32), [_long(x) for x in column("second", np.uint8)]
-    first, second = np.repeat(np.concatenate(firsts), np.concatenate(runs)), np.concatenate(seconds)
-    _, at, place = np.unique(mix(first * np.uint64(3) + second), return_index=True, return_inverse=True)
-    total = np.bincount(place, np.concatenate(column("counts", np.uint32))).astype(np.int64)
-    names, owner = np.unique(first[at], return_inverse=True)
-    facts = np.zeros((len(names), _FACTS))
-    for r in range(1, GOOD_TURING + 1):
-        facts[:, r - 1] = np.bincount(owner, total == r, len(names))
-    facts[:, GOOD_TURING] = np.bincount(owner, np.where(total > GOOD_TURING, total, 0), len(names))
-    facts[:, GOOD_TURING + 1] = np.bincount(owner, np.where(total > 0, np.concatenate(column("chance", np.float32))[at], 0), len(names))
-    answers = np.split(total[place].astype(np.uint32), np.cumsum([len(x) for x in seconds])[:-1])
-    # Column by column, in which small counts compress well; only words that are split have large ones.
-    about = [facts[np.searchsorted(names, x)].astype(np.float32).T for x in firsts]
-    # Words that are split get their facts added up over all buckets; they are listed under batch -1.
-    split = np.unique(np.concatenate(firsts)[np.concatenate(column("split", np.uint32)) > 1])
-    seen = [_summary(total)] + [None] * len(table)
-    return pa.table(
-        [
-            pa.array([*table["bucket"].to_pylist(), table["bucket"][0].as_py()], pa.int64()),
-            pa.array([*table["batch"].to_pylist(), -1], pa.int64()),
-            _packed([*answers, split]),
-            _packed([*about, facts[np.searchsorted(names, split)]]),
-            pa.array(seen, pa.list_(pa.int64())),
-        ],
-        ["bucket", "batch", "counts", "followers", "seen"],
-    )
+
+    def run(table: pa.Table) -> pa.Table:
+        column = lambda name, kind: [_numbers(x, kind) for x in table[name]]
+        firsts, runs, seconds = column("first", np.uint64), column("runs", np.uint32), [_long(x) for x in column("second", np.uint8)]
+        first, second = np.repeat(np.concatenate(firsts), np.concatenate(runs)), np.concatenate(seconds)
+        _, at, place = np.unique(mix(first * np.uint64(3) + second), return_index=True, return_inverse=True)
+        total = np.bincount(place, np.concatenate(column("counts", np.uint32))).astype(np.int64)
+        chance = _chances(np.concatenate(column("singles", np.uint32))[at].astype(np.int64), words, unknown)
+        names, owner = np.unique(first[at], return_inverse=True)
+        facts = np.zeros((len(names), _FACTS))
+        for r in range(1, GOOD_TURING + 1):
+            facts[:, r - 1] = np.bincount(owner, total == r, len(names))
+        facts[:, GOOD_TURING] = np.bincount(owner, np.where(total > GOOD_TURING, total, 0), len(names))
+        facts[:, GOOD_TURING + 1] = np.bincount(owner, np.where(total > 0, chance, 0), len(names))
+        answers = np.split(total[place].astype(np.uint32), np.cumsum([len(x) for x in seconds])[:-1])
+        # Column by column, in which small counts compress well; only words that are split have large ones.
+        about = [facts[np.searchsorted(names, x)].astype(np.float32).T for x in firsts]
+        # Words that are split get their facts added up over all buckets; they are listed under batch -1.
+        split = np.unique(np.concatenate(firsts)[np.concatenate(column("split", np.uint32)) > 1])
+        seen = [_summary(total)] + [None] * len(table)
+        return pa.table(
+            [
+                pa.array([*table["bucket"].to_pylist(), table["bucket"][0].as_py()], pa.int64()),
+                pa.array([*table["batch"].to_pylist(), -1], pa.int64()),
+                _packed([*answers, split]),
+                _packed([*about, facts[np.searchsorted(names, split)]]),
+                pa.array(seen, pa.list_(pa.int64())),
+            ],
+            ["bucket", "batch", "counts", "followers", "seen"],
+        )
+
+    return run
 
 
 def back_off(facts: np.ndarray, pairs: Discounts) -> tuple[np.ndarray, np.ndarray]:
@@ -328,7 +335,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     batches = _answered(batches, counted, "word_counts")
 
     asked = batches.mapInArrow(_ask_pairs(words, unknown, buckets), _PAIRS)
-    paired = stored(asked.groupBy("bucket").applyInArrow(_count_pairs, _ANSWER), "pairs")
+    paired = stored(asked.groupBy("bucket").applyInArrow(_count_pairs(words, unknown), _ANSWER), "pairs")
     pairs = Discounts.of(_seen(paired))
     split: dict[int, np.ndarray] = {}
     shared = paired.where("batch = -1").select("counts", "followers").toArrow()  # at most a few words for each bucket
