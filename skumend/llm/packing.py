@@ -95,21 +95,21 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_to_numpy
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for first in range(0, len(batch), GROUP):
                 rows, waiting = [], []
                 for doc_id, text in zip(*(batch[c][first : first + GROUP].to_pylist() for c in ("doc_id", "text")), strict=True):
-                    ids = np.array([*encode(text or ""), END_TOKEN], "<u4")
+                    ids = np.append(encode(text or "", disallowed_special=()), np.uint32(END_TOKEN)).astype("<u4", copy=False)
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
                         rows.append((doc_id, start, window, ids[start : start + window].tobytes(), len(ids), sequence, 0))
                         sequence += 1
                     parts = -(-(len(ids) - whole) // (LONGEST_PIECE * window // WINDOW or 1))
-                    for part in np.array_split(np.arange(whole, len(ids)), parts) if parts else []:
-                        start = int(part[0])
-                        waiting.append((doc_id, start, len(part), ids[start : start + len(part)].tobytes(), len(ids)))
+                    cuts = [whole + (len(ids) - whole) * i // parts for i in range(parts + 1)] if parts else []
+                    for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+                        waiting.append((doc_id, start, stop - start, ids[start:stop].tobytes(), len(ids)))
                 for group in deal([w[2] for w in waiting], window):
                     offset = 0
                     for i in group:
