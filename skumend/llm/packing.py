@@ -81,7 +81,8 @@ def deal(sizes: list[int], capacity: int) -> list[list[int]]:
         over = max((sum(sizes[i] for i in g) for g in groups), default=0) - capacity
         if over <= 0:
             return groups
-        windows += 1 + windows * over // (8 * capacity)
+        # The mean has to fall by about what the fullest window has too much.
+        windows += 1 + windows * over // capacity
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
@@ -95,13 +96,13 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_to_numpy
+        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for first in range(0, len(batch), GROUP):
                 rows, waiting = [], []
                 for doc_id, text in zip(*(batch[c][first : first + GROUP].to_pylist() for c in ("doc_id", "text")), strict=True):
-                    ids = np.append(encode(text or "", disallowed_special=()), np.uint32(END_TOKEN)).astype("<u4", copy=False)
+                    ids = np.array([*encode(text or ""), END_TOKEN], "<u4")
                     whole = len(ids) // window * window
                     for start in range(0, whole, window):
                         rows.append((doc_id, start, window, ids[start : start + window].tobytes(), len(ids), sequence, 0))
