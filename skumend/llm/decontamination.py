@@ -5,9 +5,11 @@ a copy of it.  From each such place a *window* as long as the item is cut, at
 the offset where the item would have to start.  Each window gets a 64-bit
 SimHash fingerprint of its words and is matched with the items' fingerprints:
 fingerprints within ``RADIUS`` bits of each other differ in at most
-``RADIUS // BLOCKS`` bits of at least one of ``BLOCKS`` blocks, so an index of
-all such block values misses none.  A match counts if the word shingles,
-weighted by how often they occur, have a similarity of 0.8 or more.
+``RADIUS // BLOCKS`` (three) bits of at least one of ``BLOCKS`` blocks.  The
+index holds each block value of the items with up to two bits flipped, and it
+is asked for each block value of a window with up to one bit flipped, so it
+misses none.  A match counts if the word shingles, weighted by how often they
+occur, have a similarity of 0.8 or more.
 
 Words are runs of letters and digits in lower case, so changed punctuation
 and capitals don't hide a copy.
@@ -27,12 +29,9 @@ from pyspark.sql import functions as F
 from skumend.llm.storage import small, stored
 
 SHINGLE = 5
-BLOCKS, RADIUS = 4, 11
+BLOCKS, RADIUS = 4, 15
 
 _BLOCK_BITS = 64 // BLOCKS
-_FLIPS = [
-    sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), n)
-]
 
 
 def words(text: Column) -> Column:
@@ -75,6 +74,12 @@ def simhash(word: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseOR(pair(s)))
 
 
+def _flips(most: int) -> Column:
+    """All ways to flip up to ``most`` bits of a block."""
+    ways = [sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(_BLOCK_BITS), n)]
+    return F.array(*[F.lit(x).cast("long") for x in ways])
+
+
 def _block(fingerprint: Column, number: Column) -> Column:
     shifted = F.call_function("shiftrightunsigned", fingerprint, (number * _BLOCK_BITS).cast("int"))
     return shifted.bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
@@ -102,16 +107,19 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
     windows = windows.select("doc_id", first.alias("first_word"), cut.alias("cut"))
     windows = windows.select("*", simhash(F.col("cut")).alias("print"), counted(shingles(F.col("cut"))).alias("shingles"))
     numbers = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
-    windows = windows.select("*", F.explode(numbers).alias("block")).withColumn("value", _block(F.col("print"), F.col("block")))
+    windows = windows.select("*", F.explode(numbers).alias("block")).select("*", F.explode(_flips(1)).alias("flip"))
+    windows = windows.withColumn("value", _block(F.col("print"), F.col("block")).bitwiseXOR(F.col("flip")))
 
     index = items.select(
         "item_id", simhash(F.col("words")).alias("item_print"), counted(shingles(F.col("words"))).alias("item_shingles")
     ).select("*", F.explode(numbers).alias("block"))
-    flips = F.explode(F.array(*[F.lit(x).cast("long") for x in _FLIPS])).alias("flip")
-    index = index.select("*", flips).withColumn("value", _block(F.col("item_print"), F.col("block")).bitwiseXOR(F.col("flip")))
+    index = index.select("*", F.explode(_flips(2)).alias("item_flip"))
+    index = index.withColumn("value", _block(F.col("item_print"), F.col("block")).bitwiseXOR(F.col("item_flip")))
 
-    near = windows.join(small(index.drop("flip")), ["block", "value"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    # A third flipped bit is only of use on top of two; other combinations would find the same pair again.
+    near = windows.join(small(index), ["block", "value"]).where(
+        (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        & ((F.col("flip") == 0) | (F.bit_count("item_flip") == 2))
     )
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     near = near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common))
