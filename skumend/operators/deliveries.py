@@ -9,7 +9,9 @@ costs a few shuffles no matter how many deliveries there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skumend.operators.keys import distinct_on, number_occurrences, rekey_duplicates
@@ -156,38 +158,20 @@ def overtaken(deliveries: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     return counted.select("delivery_id", "source", F.col("overtaken_by").cast("long"), lag.alias("lag_seconds"))
 
 
-def delivery_batches(records: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(runs, batches)``: staged deliveries with their order, and their records."""
-    runs = deliveries.where(F.col("status") == "staged").select("delivery_id", "delivered_at")
-    batches = records.join(runs.select("delivery_id"), "delivery_id", "left_semi").select(
-        "delivery_id", *PRODUCT_COLUMNS
-    )
-    return runs, batches
+def last_writes(writes: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per key the write that comes last in ``order``, in the columns of ``writes``."""
+    rest = [c for c in writes.columns if c != "sku" and c not in order]
+    last = writes.groupBy("sku").agg(F.max(F.struct(*order, *rest)).alias("_w"))
+    return last.select(*[F.col(c) if c == "sku" else F.col(f"_w.{c}").alias(c) for c in writes.columns])
 
 
 def replay_winners(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per generated key, the row of the last staged delivery that wrote it.
 
-    Each delivery's records are renamed within that delivery and reduced to
-    the first record per resulting key, exactly as one run would upsert
-    them; then, per key, the write with the greatest ``(delivered_at,
-    delivery_id)`` wins.  Columns: ``name, sku, description, delivery_id,
-    delivered_at``.
+    Columns: ``name, sku, description, delivery_id, delivered_at``.
     """
-    runs, batches = delivery_batches(records, deliveries)
-    rekeyed = rekey_duplicates(batches, "sku", RECORD_ORDER, partition_by=["delivery_id"])
-    written = distinct_on(rekeyed, "sku", RECORD_ORDER, partition_by=["delivery_id"])
-    dated = written.join(runs, "delivery_id")
-    last = dated.groupBy("sku").agg(
-        F.max(F.struct("delivered_at", "delivery_id", "name", "description")).alias("_w")
-    )
-    return last.select(
-        F.col("_w.name").alias("name"),
-        "sku",
-        F.col("_w.description").alias("description"),
-        F.col("_w.delivery_id").alias("delivery_id"),
-        F.col("_w.delivered_at").alias("delivered_at"),
-    )
+    columns = [*PRODUCT_COLUMNS, "delivery_id", "delivered_at"]
+    return last_writes(all_writes(records, deliveries).select(*columns), _ORDER)
 
 
 def replay_in_order(products: DataFrame, records: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -219,23 +203,11 @@ def replay_summary(
     per name, taken with the skew-safe ``running_total``, give each name's
     count after each run where it changed.
     """
-    runs, _ = delivery_batches(records, deliveries)
-    winners_all = all_writes(records, deliveries)
-    # Previous holder of each written key: the write just before, else the stored row.
-    numbered = number_occurrences(
-        winners_all.select("sku", "delivered_at", "delivery_id", "name"), "sku", ["delivered_at", "delivery_id", "name"]
-    )
-    prev = numbered.select(
-        "sku", (F.col("rn") + 1).alias("rn"), F.col("name").alias("_prev_name"), F.lit(True).alias("_has_prev")
-    )
-    linked = numbered.join(prev, ["sku", "rn"], "left")
-    stored = products.select("sku", F.col("name").alias("_stored_name"), F.lit(True).alias("_in_products"))
-    linked = linked.join(stored, "sku", "left")
-    before_name = F.when(F.col("rn") == 1, F.col("_stored_name")).otherwise(F.col("_prev_name"))
-    before_exists = F.when(F.col("rn") == 1, F.col("_in_products").isNotNull()).otherwise(F.lit(True))
+    runs = deliveries.where(F.col("status") == "staged").select("delivery_id", "delivered_at")
+    linked = with_held_row(all_writes(records, deliveries), products)
     plus = linked.select("name", "delivered_at", "delivery_id", F.lit(1).alias("_d"))
-    minus = linked.where(before_exists).select(
-        before_name.alias("name"), "delivered_at", "delivery_id", F.lit(-1).alias("_d")
+    minus = linked.where(F.col("held").isNotNull()).select(
+        F.col("held.name").alias("name"), "delivered_at", "delivery_id", F.lit(-1).alias("_d")
     )
     deltas = (
         plus.unionByName(minus)
@@ -277,6 +249,81 @@ def replay_summary(
     return kept.unionByName(fresh)
 
 
+def with_held_row(writes: DataFrame, products: DataFrame) -> DataFrame:
+    """``writes`` with ``held``: the name and description its key had just before, NULL if the key was new.
+
+    That is the row of the write before it, or else the row in ``products``.
+    """
+    values = F.struct("name", "description")
+    columns = ["sku", *_ORDER, "name", "description"]
+    numbered = number_occurrences(writes.select(*columns), "sku", columns[1:])
+    before = numbered.select("sku", (F.col("rn") + 1).alias("rn"), values.alias("_written"))
+    stored = products.select("sku", values.alias("_stored"))
+    linked = numbered.join(before, ["sku", "rn"], "left").join(stored, "sku", "left")
+    return linked.select(*columns, F.when(F.col("rn") == 1, F.col("_stored")).otherwise(F.col("_written")).alias("held"))
+
+
+def _same_values(a: str, b: str) -> Column:
+    """Whether two structs hold the same name and description, NULL equal to NULL."""
+    return F.col(f"{a}.name").eqNullSafe(F.col(f"{b}.name")) & F.col(f"{a}.description").eqNullSafe(F.col(f"{b}.description"))
+
+
+def resent_impact(products: DataFrame, records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per re-sent delivery, how many rows its run writes, and how many of them change nothing."""
+    copies = resent(records, deliveries).select("delivery_id", "original_id")
+    writes = with_held_row(all_writes(records, deliveries), products)
+    writes = writes.select("delivery_id", F.struct("name", "description").alias("new"), "held")
+    equal = F.when(_same_values("new", "held"), 1).otherwise(0)
+    counts = writes.groupBy("delivery_id").agg(F.count("*").alias("_n"), F.sum(equal).alias("_equal"))
+    written, same = (F.coalesce(c, F.lit(0)).cast("long") for c in ("_n", "_equal"))
+    return copies.join(counts, "delivery_id", "left").select(
+        "delivery_id", "original_id", written.alias("rows_written"), same.alias("rows_equal"), (written - same).alias("rows_changed")
+    )
+
+
+def kept_records(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per staged delivery, what became of its records after all deliveries were applied.
+
+    ``collided`` records lost their key to another record of the same file,
+    ``replaced`` ones to a later file with other values; the rest is ``kept``.
+    """
+    writes = all_writes(records, deliveries).select("sku", *_ORDER, F.struct("name", "description").alias("new"))
+    final = last_writes(writes, _ORDER).select("sku", F.col("new").alias("final"))
+    kept = F.when(_same_values("new", "final"), 1).otherwise(0)
+    upserted = writes.join(final, "sku").groupBy("delivery_id").agg(F.count("*").alias("_upserted"), F.sum(kept).alias("_kept"))
+    received = records.groupBy("delivery_id").agg(F.count("*").alias("_received"))
+    runs = deliveries.where(F.col("status") == "staged").select("delivery_id")
+    counted = runs.join(received, "delivery_id", "left").join(upserted, "delivery_id", "left").na.fill(0)
+    columns = {
+        "records": F.col("_received"),
+        "collided": F.col("_received") - F.col("_upserted"),
+        "kept": F.col("_kept"),
+        "replaced": F.col("_upserted") - F.col("_kept"),
+    }
+    return counted.select("delivery_id", *[c.cast("long").alias(name) for name, c in columns.items()])
+
+
+def late_repairs(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Keys that late files set back to older values, with the values of the newest export.
+
+    Applying files as they arrive and applying them as they were exported
+    write the same keys; listed are those that end with different values.
+    """
+    exported = deliveries.select("delivery_id", "exported_at")
+    writes = all_writes(records, deliveries).join(exported, "delivery_id")
+    ends = writes.groupBy("sku").agg(
+        F.max(F.struct(*_ORDER, "name", "description")).alias("last"),
+        F.max(F.struct("exported_at", *_ORDER, "name", "description")).alias("newest"),
+    )
+    return ends.where(~_same_values("last", "newest")).select(
+        "sku",
+        "last.name",
+        "last.description",
+        F.col("last.delivery_id").alias("last_delivery_id"),
+        *[F.col(f"newest.{c}").alias(f"newest_{c}") for c in ("name", "description", "delivery_id")],
+    )
+
+
 def all_writes(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every upserted row of every staged delivery's run."""
     runs = deliveries.where(F.col("status") == "staged").select("delivery_id", "delivered_at")

@@ -76,3 +76,21 @@ def change_counts(classes: DataFrame) -> DataFrame:
             for c in ("inserted", "changed", "unchanged", "untouched")
         ]
     )
+
+
+def group_changes(before: DataFrame, after: DataFrame, group: str = "name", key: str = "sku") -> DataFrame:
+    """Per group whose set of keys changed: its rows before and after, and the keys gained and lost.
+
+    NULL is a group of its own.  Both tables are added up together, so nothing is joined.
+    """
+    sides = before.select(group, key, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select(group, key, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    held = sides.groupBy(group, key).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    changes = held.groupBy(group).agg(
+        F.sum("_b").alias("products_before"),
+        F.sum("_a").alias("products_after"),
+        F.count_if(F.col("_b") == 0).alias("gained"),
+        F.count_if(F.col("_a") == 0).alias("lost"),
+    )
+    return changes.where("gained + lost > 0")

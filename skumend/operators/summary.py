@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skumend.functions.columns import asc_last
+from skumend.operators.ranking import materialise
 
 
 def row_count(df: DataFrame, out: str = "rows") -> DataFrame:
@@ -141,3 +142,24 @@ def count_by_preview(table: DataFrame, n: int = 20, group: str = "name") -> Data
 def summary_top_k(summary: DataFrame, n: int = 20, group: str = "name") -> DataFrame:
     """First ``n`` summary rows by name ascending (code point order), NULLs last."""
     return summary.orderBy(*asc_last([group, "no_of_products"])).limit(n)
+
+
+def in_name_order(summary: DataFrame, group: str = "name") -> DataFrame:
+    """All summary rows in dictionary order of the name, with their ``position`` from 1.
+
+    The order is that of the Unicode collation without a language: accents
+    and case only decide between otherwise equal names.  Names it holds equal
+    follow by code point; NULL comes last.
+
+    The rows are sorted over many tasks and stored; a row's position is its
+    place in its task's range plus the rows of all ranges before.
+    """
+    order = [F.collate(F.col(group), "UNICODE").asc_nulls_last(), *asc_last([group, "no_of_products"])]
+    ranged = materialise(summary.orderBy(*order).select(group, "no_of_products", F.monotonically_increasing_id().alias("_id")))
+    # The upper bits of the id number the range, the lower 33 the rows within it.
+    ranged = ranged.select(group, "no_of_products", F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_place"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    offsets = ranged.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return ranged.join(F.broadcast(offsets), "_range").select(
+        (F.col("_before") + F.col("_place") + 1).alias("position"), group, "no_of_products"
+    )

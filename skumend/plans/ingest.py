@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumend.operators.keys import distinct_on, duplicate_count, rekey_duplicates
-from skumend.operators.merge import upsert
+from skumend.operators.merge import group_changes, upsert
 from skumend.operators.summary import count_by, refresh_summary, row_count
 from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER, SUMMARY, SUMMARY_COLUMNS
 from skumend.sources.feed import feed_batch, products_table, read_table, summary_table
@@ -194,6 +194,11 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_run(spark, data_dir).report
 
 
+def buyer_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products every buyer gains and loses by one run of the whole job."""
+    return group_changes(products_table(spark, data_dir), ingest_run(spark, data_dir), "name", "sku")
+
+
 def ingest_rerun_same_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job twice on the same feed; the second run must change nothing.
 

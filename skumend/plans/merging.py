@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skumend.operators import deliveries as dl
 from skumend.operators import keys, merge
-from skumend.operators.summary import count_by, refresh_summary
 from skumend.schemas import PRODUCT_COLUMNS, RECORD_ORDER
 from skumend.sources.feed import feed_batch, products_table, read_table, staged_records, summary_table
 
@@ -72,7 +71,18 @@ def products_by_delivery_lineage(spark: SparkSession, data_dir: str) -> DataFram
     return dl.replay_lineage(products, records, deliveries)
 
 
-def replay_summary_drop_stale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-buyer counts of the replayed table alone (no stored rows kept)."""
-    replayed = ingest_deliveries_in_order(spark, data_dir)
-    return refresh_summary(summary_table(spark, data_dir), count_by(replayed), drop_stale=True)
+def resent_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-sent file: rows its run rewrites with equal values, and rows it changes back."""
+    return dl.resent_impact(*_replay_inputs(spark, data_dir))
+
+
+def records_kept_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged file: how many of its records the replayed products still hold."""
+    _, records, deliveries = _replay_inputs(spark, data_dir)
+    return dl.kept_records(records, deliveries)
+
+
+def late_file_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products rows that late files set back to older values, with the newest export's values."""
+    _, records, deliveries = _replay_inputs(spark, data_dir)
+    return dl.late_repairs(records, deliveries)

@@ -7,11 +7,15 @@ and the folder holding ``products`` and ``product_counts``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumend.operators import keys, profile
 from skumend.operators import summary as sm
+from skumend.plans.ingest import read_version
 from skumend.sources.feed import products_table, summary_table
 from skumend.sources.tables import scratch_dir
 
@@ -93,11 +97,27 @@ def duplicate_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_families(products_table(spark, data_dir), "sku")
 
 
-def inspect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: products rows, surplus duplicate keys in products, stored summary rows."""
-    products = products_table(spark, data_dir)
+def summary_in_name_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary as an alphabetical list in dictionary order, with positions."""
+    return sm.in_name_order(summary_table(spark, data_dir), "name")
+
+
+def table_counts(products: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row: products rows, surplus duplicate keys in products, summary rows."""
     rows = sm.row_count(products, "product_rows")
     dups = keys.duplicate_count(products, "sku").select(F.col("duplicates").alias("duplicate_keys"))
-    srows = sm.row_count(summary_table(spark, data_dir), "summary_rows")
+    srows = sm.row_count(summary, "summary_rows")
     # Three one-row aggregates side by side.
     return rows.crossJoin(dups).crossJoin(srows)
+
+
+def inspect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``table_counts`` of the tables in ``data_dir``."""
+    return table_counts(products_table(spark, data_dir), summary_table(spark, data_dir))
+
+
+def inspect_versions(spark: SparkSession, data_dir: str, versions: Sequence[str]) -> DataFrame:
+    """``table_counts`` of the tables in ``data_dir`` (version 0) and of stored versions, one row each."""
+    tables = [(products_table(spark, data_dir), summary_table(spark, data_dir)), *(read_version(spark, v) for v in versions)]
+    rows = [table_counts(*t).select(F.lit(n).alias("version"), "*") for n, t in enumerate(tables)]
+    return reduce(DataFrame.unionByName, rows)

@@ -176,3 +176,22 @@ def test_apply_batch_on_empty_table(spark):
     out = apply_batch(products(spark, []), products(spark, [("b", "k", "1"), ("a", "k", "2")]))
     assert rows(out) == [("a", "k", "2"), ("b", "k-dup-1", "1")]
     assert out.where(F.col("sku").isNull()).count() == 0
+
+
+def test_changes_of_groups_between_two_tables(spark):
+    from skumend.operators.merge import group_changes
+
+    before = spark.createDataFrame([("a", "1"), ("a", "2"), (None, "3"), ("", "4"), ("same", "5")], "name string, sku string")
+    after = spark.createDataFrame([("a", "1"), ("b", "2"), ("a", "3"), (None, "4"), ("same", "5")], "name string, sku string")
+    rows = {tuple(r) for r in group_changes(before, after).collect()}
+    assert rows == {("a", 2, 2, 1, 1), ("b", 0, 1, 1, 0), (None, 1, 1, 1, 1), ("", 1, 0, 0, 1)}
+
+
+def test_summary_in_dictionary_order(spark):
+    from skumend.operators.summary import in_name_order
+
+    names = ["", "a", "A", "b", "B", "e", "e\u0301", "\u00e9", "f", "f", None]
+    rows = [(name, n) for n, name in enumerate(names)]
+    listed = in_name_order(spark.createDataFrame(rows[::-1], "name string, no_of_products int").repartition(5)).orderBy("position").collect()
+    assert [r["position"] for r in listed] == list(range(1, len(names) + 1))
+    assert [(r["name"], r["no_of_products"]) for r in listed] == rows

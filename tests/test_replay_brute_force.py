@@ -15,7 +15,8 @@ def _order_key(record):
     return (name is None, name or "", description is None, description or "")
 
 
-def python_replay(data_dir):
+def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None):
+    """Products and summary after all runs; ``history`` gets (delivery, records, written rows, rows they replaced)."""
     rows = pq.read_table(f"{data_dir}/feed_rows.parquet").to_pylist()
     deliveries = pq.read_table(f"{data_dir}/feed_deliveries.parquet").to_pylist()
     products = {r["sku"]: (r["name"], r["sku"], r["description"]) for r in pq.read_table(f"{data_dir}/products.parquet").to_pylist()}
@@ -24,7 +25,7 @@ def python_replay(data_dir):
     for r in rows:
         records.setdefault(r["delivery_id"], {})[r["line_no"]] = (r["name"], r["sku"], r["description"])
     runs = sorted(
-        (d for d in deliveries if d["status"] == "staged"), key=lambda d: (d["delivered_at"], d["delivery_id"])
+        (d for d in deliveries if d["status"] == "staged"), key=lambda d: tuple(d[c] for c in order)
     )
     for run in runs:
         batch = list(records.get(run["delivery_id"], {}).values())
@@ -38,6 +39,8 @@ def python_replay(data_dir):
         first: dict[str, tuple] = {}
         for rec in sorted(rekeyed, key=_order_key):
             first.setdefault(rec[1], rec)
+        if history is not None:
+            history.append((run["delivery_id"], len(batch), first, {k: products.get(k) for k in first}))
         products.update(first)
         fresh = Counter(p[0] for p in products.values())
         summary = [s for s in summary if s[0] not in fresh] + list(fresh.items())
@@ -81,3 +84,33 @@ def test_resent_deliveries_match_a_set_comparison(spark, data_root, folder):
     expected = {(d, o, t.replace(tzinfo=None)) for d, o, t in python_resent(data_dir)}
     assert got == expected
     assert expected or folder == "odd"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_effects_of_single_deliveries_match_a_run_by_run_replay(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    runs, newest_runs = [], []
+    python_replay(data_dir, history=runs)
+    python_replay(data_dir, order=("exported_at", "delivered_at", "delivery_id"), history=newest_runs)
+    last = {sku: (row, d) for d, _, written, _ in runs for sku, row in written.items()}
+    newest = {sku: (row, d) for d, _, written, _ in newest_runs for sku, row in written.items()}
+
+    kept = {}
+    for d, n, written, _ in runs:
+        same = sum(last[sku][0] == row for sku, row in written.items())
+        kept[d] = (n, n - len(written), same, len(written) - same)
+    assert {r[0]: tuple(r[1:]) for r in merging.records_kept_per_delivery(spark, data_dir).collect()} == kept
+
+    repairs = {
+        (sku, row[0], row[2], d, newest[sku][0][0], newest[sku][0][2], newest[sku][1])
+        for sku, (row, d) in last.items()
+        if row != newest[sku][0]
+    }
+    assert {tuple(r) for r in merging.late_file_repairs(spark, data_dir).collect()} == repairs
+
+    impact, by_id = set(), {run[0]: run for run in runs}
+    for copy, original, _ in python_resent(data_dir):
+        written, before = by_id[copy][2:]
+        equal = sum(before[sku] == row for sku, row in written.items())
+        impact.add((copy, original, len(written), equal, len(written) - equal))
+    assert {tuple(r) for r in merging.resent_delivery_impact(spark, data_dir).collect()} == impact
