@@ -67,8 +67,8 @@ def distinct_on(
 ) -> DataFrame:
     """One row per key (and partition): the first in ``order_by`` (NULLs last).
 
-    Runs as a hash aggregate of ``min`` over an ordered struct, so a hot key
-    is combined map-side instead of being sorted in one task.
+    Runs as a ``min`` over an ordered struct, so the rows of a hot key are
+    combined before the shuffle instead of being sorted in one task.
     """
     order = _order(df, key, order_by, partition_by)
     rest = [c for c in df.columns if c != key and c not in partition_by and c not in order]

@@ -36,7 +36,7 @@ def approx_distinct_skus_per_delivery(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_top_repeated_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SKUs holding at least 1% of the staged records, found from a sample and recounted."""
+    """SKUs holding at least 1% of the staged records."""
     records = staged_records(_rows(spark, data_dir))
     return profile.heavy_hitters(records, "sku", 0.01, "n_records")
 
