@@ -3,7 +3,8 @@
 Only places where a document shares a five-word shingle with an item can hold
 a copy of it.  From each such place a *window* as long as the item is cut, at
 the offset where the item would have to start.  Each window gets a 64-bit
-SimHash fingerprint of its words and is matched with the items' fingerprints:
+SimHash fingerprint of its words and is matched with those of the items it was
+cut for, the ones of its length:
 fingerprints within ``RADIUS`` bits of each other differ in at most
 ``RADIUS // BLOCKS`` bits of at least one of ``BLOCKS`` blocks, so an index of
 all such block values misses none.  A match counts if the word shingles,
@@ -19,15 +20,16 @@ items without an id are left out; rows that share an id count as one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skumend.llm.storage import small, stored
+from skumend.llm.storage import MAX_BROADCAST_ROWS, small, stored
 
 SHINGLE = 5
-BLOCKS, RADIUS = 4, 11
+BLOCKS, RADIUS = 8, 15
 
 _BLOCK_BITS = 64 // BLOCKS
 _FLIPS = [
@@ -35,6 +37,11 @@ _FLIPS = [
 ]
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once although ``body`` uses it for every element of a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
@@ -47,8 +54,10 @@ def shingles(word: Column) -> Column:
 
 def counted(values: Column) -> Column:
     """A multiset as a set: the n-th occurrence of a value becomes an element of its own."""
-    ordered = F.array_sort(values)
-    return F.transform(ordered, lambda v, i: F.xxhash64(v, i - F.array_position(ordered, v)))
+    return _with(
+        F.array_sort(values),
+        lambda ordered: F.transform(ordered, lambda v, i: F.xxhash64(v, i - F.array_position(ordered, v))),
+    )
 
 
 def simhash(word: Column) -> Column:
@@ -56,23 +65,26 @@ def simhash(word: Column) -> Column:
 
     Two bits are counted at a time, 32 bits apart in one long.
     """
-    hashes = F.transform(word, lambda w: F.xxhash64(w))
     lanes = F.lit(0x0000000100000001)
 
     def bit(count: Column, place: Column) -> Column:
         return F.call_function("shiftleft", (count * 2 > F.size(word)).cast("long"), place)
 
-    def pair(shift: Column) -> Column:
+    def pair(hashes: Column, shift: Column) -> Column:
         counts = F.aggregate(
             hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftrightunsigned", h, shift).bitwiseAND(lanes)
         )
-        both = F.transform(
-            F.array(counts),
+        return _with(
+            counts,
             lambda c: bit(c.bitwiseAND(F.lit(0xFFFFFFFF)), shift).bitwiseOR(bit(F.call_function("shiftrightunsigned", c, F.lit(32)), shift + 32)),
         )
-        return both[0]
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseOR(pair(s)))
+    return _with(
+        F.transform(word, lambda w: F.xxhash64(w)),
+        lambda hashes: F.aggregate(
+            F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseOR(pair(hashes, s))
+        ),
+    )
 
 
 def _block(fingerprint: Column, number: Column) -> Column:
@@ -99,20 +111,24 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
     windows = docs.join(small(stored(starts, "windows")), "doc_id")
     first = F.greatest("first", F.lit(0))
     cut = F.slice("words", first + 1, F.least("first", F.lit(0)) + F.col("n_words"))
-    windows = windows.select("doc_id", first.alias("first_word"), cut.alias("cut"))
+    windows = windows.select("doc_id", "n_words", first.alias("first_word"), cut.alias("cut"))
     windows = windows.select("*", simhash(F.col("cut")).alias("print"), counted(shingles(F.col("cut"))).alias("shingles"))
     numbers = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
     windows = windows.select("*", F.explode(numbers).alias("block")).withColumn("value", _block(F.col("print"), F.col("block")))
 
-    index = items.select(
-        "item_id", simhash(F.col("words")).alias("item_print"), counted(shingles(F.col("words"))).alias("item_shingles")
-    ).select("*", F.explode(numbers).alias("block"))
+    index = items.select("item_id", "n_words", simhash(F.col("words")).alias("item_print")).select("*", F.explode(numbers).alias("block"))
     flips = F.explode(F.array(*[F.lit(x).cast("long") for x in _FLIPS])).alias("flip")
     index = index.select("*", flips).withColumn("value", _block(F.col("item_print"), F.col("block")).bitwiseXOR(F.col("flip")))
 
-    near = windows.join(small(index.drop("flip")), ["block", "value"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    apart = F.col("print").bitwiseXOR(F.col("item_print"))
+    agreeing = F.transform(numbers, lambda b: F.bit_count(_block(apart, b)) <= RADIUS // BLOCKS)
+    # A pair can meet in several blocks; the first of them counts.
+    near = windows.join(small(index.drop("flip")), ["n_words", "block", "value"]).where(
+        (F.bit_count(apart) <= RADIUS) & (F.array_position(agreeing, F.lit(True)) == F.col("block") + 1)
     )
+    wanted = items.select("item_id", counted(shingles(F.col("words"))).alias("item_shingles"))
+    n_shingles = items.agg(F.sum("n_words")).first()[0] or 0
+    near = near.join(F.broadcast(wanted) if n_shingles <= MAX_BROADCAST_ROWS else wanted, "item_id")
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     near = near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("first"), F.size("cut").alias("n_words"))).alias("best")
