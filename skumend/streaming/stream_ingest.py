@@ -7,22 +7,20 @@ in ``(delivered_at, delivery_id)`` order, would give: each run renames its
 own repeated SKUs and replaces or adds one row per resulting SKU.
 
 Replaying runs one by one is not needed.  The table after all runs holds,
-for each key, the row of the last run that wrote it.  So the state kept
-between micro-batches is:
+for each key, the row of the last run that wrote it.  Micro-batches only store
+the records they bring.  Once the stream has read all there is, one new version
+of the tables is published:
 
-``records``  the distinct records seen so far, one append-only chunk per
-             version, laid out by chunk and delivery (a late record of a
-             delivery re-ranks that delivery, reading only its folders);
 ``winners``  per written key, the winning run and its values;
 ``pending``  deliveries with stored records that the manifest doesn't list yet;
 ``products`` the stored products with the winners applied;
-``counts``   products per buyer, maintained from +1/-1 changes.
+``counts``   products per buyer, maintained from +1/-1 changes;
+``applied``  the last micro-batch whose records are in these tables.
 
-A micro-batch re-ranks only the deliveries it brought records for, lets
-their writes compete with the stored winners of the same keys, and rewrites
-the tables from the keys whose winner changed.  A late delivery never
-overrides a run that landed after it, because the winner is decided by
-``(delivered_at, delivery_id)``, not by arrival in the stream.
+Only deliveries with new records are ranked again, from all their records;
+their writes compete with the stored winners of the same keys.  A late
+delivery never overrides a run that landed after it, because the winner is
+decided by ``(delivered_at, delivery_id)``, not by arrival in the stream.
 """
 
 from __future__ import annotations
@@ -38,8 +36,9 @@ from skumend.operators.deliveries import run_writes
 from skumend.operators.summary import count_by
 from skumend.schemas import PRODUCT_COLUMNS
 from skumend.sources.feed import products_table, read_table, staged_deliveries
-from skumend.sources.tables import VersionWriter, committed, scratch_dir
+from skumend.sources.tables import Version, VersionWriter, scratch_dir
 from skumend.streaming.versions import (
+    ArrivalLog,
     VersionedUpsert,
     latest_version,
     read_latest,
@@ -49,8 +48,6 @@ from skumend.streaming.versions import (
 
 FEED_ROWS_SCHEMA = "delivery_id bigint, line_no int, name string, sku string, description string"
 RECORD_KEY = ["delivery_id", "line_no"]
-# Versions are numbered by micro-batch, with room after each for those written between two streams.
-VERSIONS_PER_BATCH = 1_000_000
 WINNER_COLUMNS = [*PRODUCT_COLUMNS, "delivery_id", "delivered_at"]
 
 
@@ -66,8 +63,8 @@ def parquet_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(path):
+    files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    if len(files) == 1 and files[0]["path"].endswith(path):
         parent, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
@@ -78,8 +75,7 @@ class MergeState:
     products: DataFrame
     winners: DataFrame
     counts: DataFrame
-    chunks: list[str]
-    pending: DataFrame
+    number: int
 
 
 def initial_state(spark: SparkSession, products: DataFrame) -> MergeState:
@@ -87,22 +83,15 @@ def initial_state(spark: SparkSession, products: DataFrame) -> MergeState:
     winners = spark.createDataFrame(
         [], "name string, sku string, description string, delivery_id bigint, delivered_at timestamp"
     )
-    return MergeState(products, winners, count_by(products), [], spark.createDataFrame([], "delivery_id bigint"))
+    return MergeState(products, winners, count_by(products), -1)
 
 
-def load_state(spark: SparkSession, state_dir: str, base_products: DataFrame, before: int | None = None) -> MergeState:
-    """The state of the newest committed version (below ``before``), or the initial one."""
-    version = latest_version(spark, state_dir, before=before)
+def load_state(spark: SparkSession, version: Version | None, base_products: DataFrame) -> MergeState:
+    """The tables of a published version, or the initial ones if there is none."""
     if version is None:
         return initial_state(spark, base_products)
-    chunks = [r["path"] for r in version.read(spark, "chunks").collect()]
-    return MergeState(
-        version.read(spark, "products"),
-        version.read(spark, "winners"),
-        version.read(spark, "counts"),
-        chunks,
-        version.read(spark, "pending"),
-    )
+    tables = (version.read(spark, t) for t in ("products", "winners", "counts"))
+    return MergeState(*tables, int(version.path.rsplit("=", 1)[1]))
 
 
 def apply_run_writes(writer: VersionWriter, prev: MergeState, writes: DataFrame) -> None:
@@ -156,85 +145,34 @@ class StopDrill(RuntimeError):
     """Raised by a restart drill to stop a stream part-way."""
 
 
-class DeliveryStreamMerge:
-    """``foreachBatch`` handler merging a micro-batch of staged records into products.
+def applied_arrivals(spark: SparkSession, version: Version | None) -> int:
+    """The last micro-batch that ``version`` includes, -1 if none."""
+    return -1 if version is None else version.read(spark, "applied").first()["arrival"]
 
-    ``runs`` is ``(delivery_id, delivered_at)`` of the deliveries to apply.
-    ``after_commit`` is called with each batch id once its version is
-    committed (a restart drill raises there).
-    """
 
-    def __init__(
-        self,
-        state_dir: str,
-        runs: DataFrame,
-        base_products: DataFrame,
-        after_commit: Callable[[int], None] | None = None,
-    ):
-        self.state_dir = state_dir.rstrip("/")
-        self.runs = runs
-        self.base_products = base_products
-        self.after_commit = after_commit
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        number = batch_id * VERSIONS_PER_BATCH
-        if committed(spark, version_path(self.state_dir, number)) is None:
-            self._apply(spark, batch, number)
-        if self.after_commit is not None:
-            self.after_commit(batch_id)
-
-    def apply_pending(self, spark: SparkSession) -> None:
-        """Apply stored records whose delivery has been listed since they arrived."""
-        version = latest_version(spark, self.state_dir)
-        if version is not None:
-            number = int(version.path.rsplit("=", 1)[1]) + 1
-            self._apply(spark, spark.createDataFrame([], FEED_ROWS_SCHEMA), number)
-
-    def _apply(self, spark: SparkSession, batch: DataFrame, number: int) -> None:
-        prev = load_state(spark, self.state_dir, self.base_products, before=number)
-        listed = prev.pending.join(self.runs, "delivery_id", "left_semi")
-        # Copies of a (delivery_id, line_no) carry the same values.
-        records = batch.select(*RECORD_KEY, *PRODUCT_COLUMNS).distinct()
-        # Stored records are laid out by chunk and delivery, so only the
-        # folders of committed chunks and of the deliveries in this
-        # micro-batch are read.  The ids are as many as the deliveries one
-        # micro-batch touches.
-        ids = [r["delivery_id"] for r in batch.select("delivery_id").unionByName(listed).distinct().collect()]
-        root = f"{self.state_dir}/records"
-        seen = None
-        if prev.chunks and ids:
-            seen = (
-                spark.read.schema(f"{FEED_ROWS_SCHEMA}, chunk string")
-                .parquet(root)
-                .where(F.col("chunk").isin(prev.chunks) & F.col("delivery_id").isin(ids))
-                .select(*RECORD_KEY, *PRODUCT_COLUMNS)
-            )
-            records = records.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        writer = VersionWriter(spark, version_path(self.state_dir, number))
-        chunk = f"{number}-{writer.attempt}"
-        records.withColumn("chunk", F.lit(chunk)).write.mode("append").partitionBy("chunk", "delivery_id").parquet(
-            root
-        )
-        fresh = (
-            spark.read.schema(f"{FEED_ROWS_SCHEMA}, chunk string")
-            .parquet(root)
-            .where(F.col("chunk") == chunk)
-            .select(*RECORD_KEY, *PRODUCT_COLUMNS)
-        )
-        if fresh.isEmpty() and listed.isEmpty():
-            # Nothing new: no version, the previous one stays current.
-            return
-        affected = fresh
-        if seen is not None:
-            touched = fresh.select("delivery_id").unionByName(listed).distinct()
-            affected = fresh.unionByName(seen.join(touched, "delivery_id", "left_semi"))
-        apply_run_writes(writer, prev, run_writes(affected, self.runs))
-        arrived = prev.pending.unionByName(fresh.select("delivery_id")).distinct()
-        writer.write("pending", arrived.join(self.runs, "delivery_id", "left_anti"))
-        chunk_list = [*prev.chunks, chunk]
-        writer.write("chunks", spark.createDataFrame([(c,) for c in chunk_list], "path string"))
-        writer.commit()
+def publish_records(
+    spark: SparkSession, log: ArrivalLog, state_dir: str, runs: DataFrame, base_products: DataFrame
+) -> None:
+    """Publish a version with all stored records whose delivery is in ``runs (delivery_id, delivered_at)``.
+
+    Without new records or newly listed deliveries the last version stays.
+    """
+    last = latest_version(spark, state_dir)
+    prev, newest = load_state(spark, last, base_products), log.newest(spark)
+    waiting = spark.createDataFrame([], "delivery_id bigint") if last is None else last.read(spark, "pending")
+    records = log.rows(spark)
+    fresh = records.where(F.col("arrival") > applied_arrivals(spark, last)).select("delivery_id")
+    writer = VersionWriter(spark, version_path(state_dir, prev.number + 1))
+    open_ids = writer.write("open", fresh.unionByName(waiting).distinct())
+    listed = open_ids.join(runs, "delivery_id", "left_semi")
+    if fresh.isEmpty() and listed.isEmpty():
+        return
+    # Copies of a (delivery_id, line_no) carry the same values.
+    affected = records.join(listed, "delivery_id", "left_semi").select(*RECORD_KEY, *PRODUCT_COLUMNS).distinct()
+    apply_run_writes(writer, prev, run_writes(affected, runs))
+    writer.write("pending", open_ids.join(runs, "delivery_id", "left_anti"))
+    writer.write("applied", spark.createDataFrame([(newest,)], "arrival long"))
+    writer.commit()
 
 
 def run_feed_stream(
@@ -249,15 +187,16 @@ def run_feed_stream(
     """Stream the staged records at ``feed_path`` into products; return the state folder.
 
     Records whose delivery ``deliveries`` doesn't list yet are kept and applied
-    by the first call that lists it.  ``work_dir`` holds the stream's progress (``checkpoint``) and its
-    versions (``state``); calling again with the same folder resumes.
+    by the first call that lists it.  ``work_dir`` holds the stream's progress
+    (``checkpoint``), the records (``records``) and the published versions
+    (``state``); calling again with the same folder resumes.
     """
     work = work_dir.rstrip("/")
     runs = staged_deliveries(deliveries).select("delivery_id", "delivered_at")
-    handler = DeliveryStreamMerge(f"{work}/state", runs, products, after_commit)
+    log = ArrivalLog(f"{work}/records", FEED_ROWS_SCHEMA, after_commit)
     stream = parquet_stream(spark, feed_path, FEED_ROWS_SCHEMA, max_files_per_trigger)
-    run_until_done(stream, handler, f"{work}/checkpoint")
-    handler.apply_pending(spark)
+    run_until_done(stream, log, f"{work}/checkpoint")
+    publish_records(spark, log, f"{work}/state", runs, products)
     return f"{work}/state"
 
 

@@ -68,6 +68,45 @@ def upsert_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return kept.unionByName(new.select(*old.columns))
 
 
+class ArrivalLog:
+    """``foreachBatch`` handler that stores the rows of each micro-batch, each batch once.
+
+    Jobs that must see all input there is before they publish a result read
+    the stored rows once the stream has stopped.  ``schema`` lists the stored
+    columns; ``after_commit`` is called with each batch id once its rows are
+    committed (a restart drill raises there).
+    """
+
+    def __init__(self, folder: str, schema: str, after_commit: Callable[[int], None] | None = None):
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+        self.after_commit = after_commit
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = version_path(self.folder, batch_id)
+        if committed(spark, target) is None:
+            writer = VersionWriter(spark, target)
+            writer.write("rows", batch.select(*spark.createDataFrame([], self.schema).columns))
+            writer.commit()
+        if self.after_commit is not None:
+            self.after_commit(batch_id)
+
+    def newest(self, spark: SparkSession) -> int:
+        """Number of the last stored micro-batch, -1 before the first."""
+        last = committed_versions(spark, self.folder).agg(F.max("version")).first()[0]
+        return -1 if last is None else last
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """All stored rows, with the number of their micro-batch as ``arrival``."""
+        if self.newest(spark) < 0:
+            return spark.createDataFrame([], f"{self.schema}, arrival long")
+        found = spark.read.schema(self.schema).parquet(f"{self.folder}/v=*/attempt-*/rows")
+        place = F.regexp_extract(F.col("_metadata.file_path"), r"/v=[0-9]+/(attempt-[0-9a-f]+)/rows/", 1)
+        stored = committed_versions(spark, self.folder).withColumnRenamed("version", "arrival")
+        return found.select("*", place.alias("attempt")).join(stored, "attempt").drop("attempt")
+
+
 class VersionedUpsert:
     """``foreachBatch`` sink that upserts each micro-batch into a versioned table.
 

@@ -66,6 +66,8 @@ def test_quantiles_within_rank_error(spark, data_root):
 
 def test_volume_stream_equals_batch_count(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    streamed = Counter(tuple(r) for r in volume.stream_hourly_feed_volume(spark, data_dir).collect())
+    rows = volume.stream_hourly_feed_volume(spark, data_dir).collect()
+    assert not any(r["late_records"] for r in rows)  # one micro-batch has nothing before it to be late for
+    streamed = Counter(tuple(r)[:3] for r in rows)
     batch = Counter(tuple(r) for r in feed_audit.feed_volume_by_hour(spark, data_dir).collect())
     assert streamed == batch

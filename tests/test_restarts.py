@@ -12,8 +12,10 @@ from skumend.operators.profile import heavy_hitters
 from skumend.plans.ingest import IngestStopped, ingest
 from skumend.schemas import PRODUCT
 from skumend.sources.tables import VersionWriter, committed
+from skumend.streaming.landing import run_landing_stream
 from skumend.streaming.stream_ingest import run_feed_stream
-from skumend.streaming.versions import read_latest
+from skumend.streaming.versions import committed_versions, read_latest
+from skumend.streaming.volume import run_volume_stream
 
 ROWS = [("Ann", "k", "x"), ("Bo", "k", "y"), (None, "q", "z")]
 
@@ -78,3 +80,46 @@ def test_records_wait_for_their_manifest_row(spark, scratch):
     assert values(read_latest(spark, state, "products")) == [("Ann", "a", "x")]
     state = run_feed_stream(spark, f"{scratch}/feed", manifest(1, 2), base, f"{scratch}/work")
     assert values(read_latest(spark, state, "products")) == [("Ann", "a", "x"), ("Bo", "b", "y")]
+
+
+FEED = "delivery_id bigint, line_no int, name string, sku string, description string"
+
+
+def manifest(spark, *days):
+    """One delivery for each day of a month, exported and delivered on it."""
+    rows = [(d, f"{d}.csv", "pos", dt.datetime(2026, 3, d), dt.datetime(2026, 3, d), "staged") for d in days]
+    schema = "delivery_id bigint, file_name string, source string, exported_at timestamp, delivered_at timestamp, status string"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_landed_files_wait_for_their_manifest_row(spark, scratch):
+    for day, record in ((1, "Ann,a,x"), (2, "Bo,b,y"), (3, "Cy,,no key")):
+        os.makedirs(f"{scratch}/land/delivery_id={day}")
+        with open(f"{scratch}/land/delivery_id={day}/f.csv", "w") as out:
+            out.write(f"name,sku,description\n{record}\n")
+    base = spark.createDataFrame([], PRODUCT)
+    for days, products, rejected in (((1,), 1, 0), ((1, 2), 2, 0), ((1, 2, 3), 2, 1), ((1, 2, 3), 2, 1)):
+        state = run_landing_stream(spark, f"{scratch}/land", manifest(spark, *days), base, f"{scratch}/work")
+        assert read_latest(spark, state, "products").count() == products
+        assert read_latest(spark, state, "quarantine").count() == rejected
+    assert committed_versions(spark, state).count() == 3  # the last call had nothing to publish
+
+
+def test_a_delivery_spread_over_micro_batches_is_published_whole(spark, scratch):
+    for line in (1, 2, 3):
+        spark.createDataFrame([(1, line, f"n{line}", "k", "")], FEED).coalesce(1).write.parquet(f"{scratch}/feed/chunk={line}")
+    base = spark.createDataFrame([], PRODUCT)
+    state = run_feed_stream(spark, f"{scratch}/feed", manifest(spark, 1), base, f"{scratch}/work", max_files_per_trigger=1)
+    assert committed_versions(spark, state).count() == 1
+    assert values(read_latest(spark, state, "products").select("sku")) == [("k",), ("k-dup-1",), ("k-dup-2",)]
+
+
+def test_late_records_are_counted_and_reported(spark, scratch):
+    # The newest export arrives first; a line of the old file comes twice.
+    chunks = [[(20, 1)], [(2, 1), (2, 2), (18, 1)], [(2, 2), (2, 40_000), (20, 1)]]
+    for i, keys in enumerate(chunks):
+        rows = [(*key, None, "k", None) for key in keys]
+        spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{scratch}/feed/chunk={i}")
+        found = run_volume_stream(spark, f"{scratch}/feed", manifest(spark, 2, 18, 20), f"{scratch}/work")
+    counts = {r["export_hour"].day: (r["records"], r["late_records"]) for r in found.collect()}
+    assert counts == {2: (3, 3), 18: (1, 0), 20: (1, 0)}
