@@ -15,6 +15,7 @@ of the tables is published:
 ``pending``  deliveries with stored records that the manifest doesn't list yet;
 ``products`` the stored products with the winners applied;
 ``counts``   products per buyer, maintained from +1/-1 changes;
+``summary``  the stored summary with these counts; buyers without products keep their last one;
 ``applied``  the last micro-batch whose records are in these tables.
 
 Only deliveries with new records are ranked again, from all their records;
@@ -35,7 +36,7 @@ from skumend.functions.columns import null_last_struct
 from skumend.operators.deliveries import run_writes
 from skumend.operators.summary import count_by
 from skumend.schemas import PRODUCT_COLUMNS
-from skumend.sources.feed import products_table, read_table, staged_deliveries
+from skumend.sources.feed import products_table, read_table, staged_deliveries, summary_table
 from skumend.sources.tables import Version, VersionWriter, scratch_dir
 from skumend.streaming.versions import (
     ArrivalLog,
@@ -48,6 +49,7 @@ from skumend.streaming.versions import (
 
 FEED_ROWS_SCHEMA = "delivery_id bigint, line_no int, name string, sku string, description string"
 RECORD_KEY = ["delivery_id", "line_no"]
+SUMMARY_SCHEMA = "name string, no_of_products int"
 WINNER_COLUMNS = [*PRODUCT_COLUMNS, "delivery_id", "delivered_at"]
 
 
@@ -75,27 +77,32 @@ class MergeState:
     products: DataFrame
     winners: DataFrame
     counts: DataFrame
+    summary: DataFrame
     number: int
 
 
-def initial_state(spark: SparkSession, products: DataFrame) -> MergeState:
+def initial_state(spark: SparkSession, products: DataFrame, summary: DataFrame | None = None) -> MergeState:
     products = products.select(*PRODUCT_COLUMNS)
     winners = spark.createDataFrame(
         [], "name string, sku string, description string, delivery_id bigint, delivered_at timestamp"
     )
-    return MergeState(products, winners, count_by(products), -1)
+    if summary is None:
+        summary = spark.createDataFrame([], SUMMARY_SCHEMA)
+    return MergeState(products, winners, count_by(products), summary, -1)
 
 
-def load_state(spark: SparkSession, version: Version | None, base_products: DataFrame) -> MergeState:
+def load_state(
+    spark: SparkSession, version: Version | None, base_products: DataFrame, base_summary: DataFrame | None = None
+) -> MergeState:
     """The tables of a published version, or the initial ones if there is none."""
     if version is None:
-        return initial_state(spark, base_products)
-    tables = (version.read(spark, t) for t in ("products", "winners", "counts"))
+        return initial_state(spark, base_products, base_summary)
+    tables = (version.read(spark, t) for t in ("products", "winners", "counts", "summary"))
     return MergeState(*tables, int(version.path.rsplit("=", 1)[1]))
 
 
 def apply_run_writes(writer: VersionWriter, prev: MergeState, writes: DataFrame) -> None:
-    """Write ``changed``, ``winners``, ``products`` and ``counts`` of a new version.
+    """Write ``changed``, ``winners``, ``products``, ``counts`` and ``summary`` of a new version.
 
     ``writes`` holds the complete writes of some runs (see ``run_writes``); a
     run already applied before is replaced by its new writes.  Per key, the
@@ -138,7 +145,9 @@ def apply_run_writes(writer: VersionWriter, prev: MergeState, writes: DataFrame)
         .where(F.col("_n") > 0)
         .select("name", F.col("_n").cast("int").alias("no_of_products"))
     )
-    writer.write("counts", counts)
+    counts = writer.write("counts", counts)
+    stale = prev.summary.join(counts, prev.summary["name"].eqNullSafe(counts["name"]), "left_anti")
+    writer.write("summary", stale.unionByName(counts))
 
 
 class StopDrill(RuntimeError):
@@ -151,14 +160,19 @@ def applied_arrivals(spark: SparkSession, version: Version | None) -> int:
 
 
 def publish_records(
-    spark: SparkSession, log: ArrivalLog, state_dir: str, runs: DataFrame, base_products: DataFrame
+    spark: SparkSession,
+    log: ArrivalLog,
+    state_dir: str,
+    runs: DataFrame,
+    base_products: DataFrame,
+    base_summary: DataFrame | None = None,
 ) -> None:
     """Publish a version with all stored records whose delivery is in ``runs (delivery_id, delivered_at)``.
 
     Without new records or newly listed deliveries the last version stays.
     """
     last = latest_version(spark, state_dir)
-    prev, newest = load_state(spark, last, base_products), log.newest(spark)
+    prev, newest = load_state(spark, last, base_products, base_summary), log.newest(spark)
     waiting = spark.createDataFrame([], "delivery_id bigint") if last is None else last.read(spark, "pending")
     records = log.rows(spark)
     fresh = records.where(F.col("arrival") > applied_arrivals(spark, last)).select("delivery_id")
@@ -183,20 +197,22 @@ def run_feed_stream(
     work_dir: str,
     max_files_per_trigger: int | None = None,
     after_commit: Callable[[int], None] | None = None,
+    summary: DataFrame | None = None,
 ) -> str:
     """Stream the staged records at ``feed_path`` into products; return the state folder.
 
     Records whose delivery ``deliveries`` doesn't list yet are kept and applied
     by the first call that lists it.  ``work_dir`` holds the stream's progress
     (``checkpoint``), the records (``records``) and the published versions
-    (``state``); calling again with the same folder resumes.
+    (``state``); calling again with the same folder resumes.  ``products`` and
+    ``summary`` are the tables before the first version.
     """
     work = work_dir.rstrip("/")
     runs = staged_deliveries(deliveries).select("delivery_id", "delivered_at")
     log = ArrivalLog(f"{work}/records", FEED_ROWS_SCHEMA, after_commit)
     stream = parquet_stream(spark, feed_path, FEED_ROWS_SCHEMA, max_files_per_trigger)
     run_until_done(stream, log, f"{work}/checkpoint")
-    publish_records(spark, log, f"{work}/state", runs, products)
+    publish_records(spark, log, f"{work}/state", runs, products, summary)
     return f"{work}/state"
 
 
@@ -217,6 +233,7 @@ def _feed_stream_state(spark: SparkSession, data_dir: str) -> tuple[str, DataFra
         read_table(spark, base, "feed_deliveries"),
         products,
         scratch_dir(spark, "stream-ingest"),
+        summary=summary_table(spark, base),
     )
     return state, products
 
@@ -233,6 +250,14 @@ def stream_products_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, state, "counts", products)
 
 
+def stream_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-buyer summary stored with the products after streaming every staged record in."""
+    state, _ = _feed_stream_state(spark, data_dir)
+    if latest_version(spark, state) is None:
+        return summary_table(spark, data_dir)
+    return read_latest(spark, state, "summary")
+
+
 def new_sku_alerts(records: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
     """Streaming aggregate of SKUs that ``products`` lacks: first delivery and record count.
 

@@ -123,3 +123,15 @@ def test_late_records_are_counted_and_reported(spark, scratch):
         found = run_volume_stream(spark, f"{scratch}/feed", manifest(spark, 2, 18, 20), f"{scratch}/work")
     counts = {r["export_hour"].day: (r["records"], r["late_records"]) for r in found.collect()}
     assert counts == {2: (3, 3), 18: (1, 0), 20: (1, 0)}
+
+
+def test_each_version_comes_with_its_summary(spark, scratch):
+    base = spark.createDataFrame([("Ann", "k", ""), (None, "q", "")], PRODUCT)
+    # "Gone" has no products; NULL was stored twice and gives way to one row.
+    summary = spark.createDataFrame([("Gone", 4), ("Ann", 9), (None, 1), (None, 2)], "name string, no_of_products int")
+    expected = [[("Bo", 1), ("Gone", 4), ("Ann", 9), (None, 1)], [("Bo", 1), ("Cy", 2), ("Gone", 4), ("Ann", 9), (None, 1)]]
+    for day, rows in ((1, [(1, 1, "Bo", "k", "")]), (2, [(2, 1, "Cy", "x", ""), (2, 2, "Cy", "y", "")])):
+        spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{scratch}/feed/chunk={day}")
+        for _ in range(2):  # the second call finds nothing new
+            state = run_feed_stream(spark, f"{scratch}/feed", manifest(spark, 1, 2), base, f"{scratch}/work", summary=summary)
+            assert values(read_latest(spark, state, "summary")) == sorted(expected[day - 1], key=str)
