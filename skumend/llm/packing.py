@@ -8,6 +8,10 @@ emptiest of the other, always taking those with the largest imbalance.  The
 windows end up nearly equal, and if one exceeds the capacity the pieces are
 dealt anew to more windows.
 
+The vocabulary may define added tokens, such as ``<|endoftext|>``, that are
+found in a text before it is split.  The few texts that hold one are encoded by
+the ``tokenizers`` library, all others by the faster ``tiktoken``.
+
 Each task packs its own documents, ``GROUP`` remainders at a time, so nothing
 is shuffled.  NULL and empty texts consist of the end token alone.
 """
@@ -16,8 +20,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -25,6 +30,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 WINDOW = 2048
 END_TOKEN = 1
@@ -47,6 +53,23 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by the rank file at ``path`` and the added tokens of the ``.json`` vocabulary beside it."""
+    plain = encoder(path).encode_ordinary
+    vocabulary = os.path.splitext(path)[0] + ".json"
+    with open(vocabulary, encoding="utf-8") as file:
+        added = [token["content"] for token in json.load(file)["added_tokens"]]
+    whole = Tokenizer.from_file(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return whole.encode(text, add_special_tokens=False).ids
+        return plain(text)
+
+    return encode
+
+
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
     """Deal pieces to ``windows`` groups with nearly equal sums; returns the pieces of each group."""
     # A partial partition is (sums, members), sums falling and only as long as it has filled windows.
@@ -89,14 +112,15 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     """Pieces of all documents, each with its place in a sequence of at most ``window`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is the path of a
-    rank file and defaults to one in ``TOKENIZER_DIR``.  ``ids`` holds the
+    rank file with its ``.json`` vocabulary beside it and defaults to one in
+    ``TOKENIZER_DIR``.  ``ids`` holds the
     piece's tokens as little-endian unsigned 32-bit integers, ``start`` the
     number of the document's tokens before it, ``offset`` its place in the
     sequence.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+        encode = text_encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for first in range(0, len(batch), GROUP):
