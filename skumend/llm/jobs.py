@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumend.llm import packing, quality, secrets, toxicity
+from skumend.llm import packing, personal_data, quality, secrets, toxicity
 from skumend.llm.decontamination import benchmark_leaks
 from skumend.llm.language_model import score_texts
 from skumend.llm.near_duplicates import near_duplicates
 from skumend.llm.neighbours import nearest_vectors
+from skumend.llm.phrases import collocations
 from skumend.llm.storage import fold
 from skumend.llm.urls import Rule, judge_urls
 from skumend.sources.feed import read_table
@@ -97,3 +98,24 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
     scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts by known form, and the places of all."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
+
+    known = F.filter("spans", lambda s: s["kind"] < personal_data.LEARNED)
+    counts = [
+        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(personal_data.KINDS[: personal_data.LEARNED])
+    ]
+    return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))

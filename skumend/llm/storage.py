@@ -19,6 +19,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_parts(df: DataFrame, label: str, part: str) -> DataFrame:
+    """Like ``stored``, with one folder for each value of ``part``: readers that pick some values skip the others."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.partitionBy(part).option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_by(df: DataFrame, label: str, key: str) -> DataFrame:
     """Like ``stored``, laid out by ``key``: joins on it read the rows where they lie instead of shuffling them."""
     spark = df.sparkSession
