@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skumend.operators.keys import distinct_on, number_occurrences, rekey_duplicates
@@ -62,7 +62,8 @@ def resent(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     description)`` records.  Contents are compared by a 128-bit fingerprint:
     an order-independent sum of two independent 64-bit row hashes plus the
     record count, computed with a hash aggregate per delivery; candidate
-    copies are then confirmed record by record.
+    copies are then confirmed record by record.  Deliveries without records
+    have equal content.
     """
     rows = records.select("delivery_id", "line_no", "name", "sku", "description").distinct()
     cols = [F.col(c) for c in ("line_no", "name", "sku", "description")]
@@ -74,7 +75,9 @@ def resent(records: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
         F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
     )
-    dated = fp.join(deliveries.where(F.col("status") == "staged").select("delivery_id", "delivered_at"), "delivery_id")
+    staged = deliveries.where(F.col("status") == "staged").select("delivery_id", "delivered_at")
+    dated = staged.join(fp, "delivery_id", "left").na.fill(0, ["_n"])
+    dated = dated.withColumns({s: F.coalesce(s, F.lit(0).cast("decimal(38,0)")) for s in ("_s1", "_s2")})
     firsts = dated.groupBy("_n", "_s1", "_s2").agg(
         F.min(F.struct("delivered_at", "delivery_id")).alias("_orig")
     )
@@ -86,7 +89,7 @@ def resent(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     # can never report a copy.  Only candidate copies and their originals
     # are read again.
     copy = rows.join(candidates.select("delivery_id", "original_id"), "delivery_id")
-    orig = rows.select(
+    orig = rows.join(candidates.select(F.col("original_id").alias("delivery_id")), "delivery_id", "left_semi").select(
         F.col("delivery_id").alias("_o_id"),
         F.col("line_no").alias("_o_line"),
         *[F.col(c).alias(f"_o_{c}") for c in ("name", "sku", "description")],
@@ -100,7 +103,7 @@ def resent(records: DataFrame, deliveries: DataFrame) -> DataFrame:
         & copy["description"].eqNullSafe(orig["_o_description"]),
     )
     matched = same.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_matched"))
-    confirmed = candidates.join(matched, "delivery_id").where(F.col("_matched") == F.col("_n"))
+    confirmed = candidates.join(matched, "delivery_id", "left").where(F.coalesce("_matched", F.lit(0)) == F.col("_n"))
     return confirmed.select("delivery_id", "original_id", "delivered_at")
 
 
@@ -158,6 +161,24 @@ def overtaken(deliveries: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     return counted.select("delivery_id", "source", F.col("overtaken_by").cast("long"), lag.alias("lag_seconds"))
 
 
+def silences(deliveries: DataFrame, hours: int = 24) -> DataFrame:
+    """Periods of more than ``hours`` in which a source delivered no file.
+
+    Columns: ``source``, ``silent_from``, ``silent_until`` (NULL if still going on)
+    and ``silent_seconds``, up to the latest delivery of any source in that case.
+    Files that follow each other closely make up one session, so a source has few
+    rows by the time they are put in order.
+    """
+    sessions = deliveries.where("source is not null").groupBy("source", F.session_window("delivered_at", f"{hours} hours"))
+    sessions = sessions.agg(F.min("delivered_at").alias("_first"), F.max("delivered_at").alias("silent_from"))
+    until = F.lead("_first").over(Window.partitionBy("source").orderBy("_first"))
+    latest = deliveries.agg(F.max("delivered_at").alias("_latest"))
+    gaps = sessions.select("source", "silent_from", until.alias("silent_until")).crossJoin(latest)  # one row
+    length = F.unix_micros(F.coalesce("silent_until", "_latest")) - F.unix_micros("silent_from")
+    gaps = gaps.where(length > hours * 3_600_000_000)
+    return gaps.select("source", "silent_from", "silent_until", F.floor(length / 1_000_000).cast("long").alias("silent_seconds"))
+
+
 def last_writes(writes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per key the write that comes last in ``order``, in the columns of ``writes``."""
     rest = [c for c in writes.columns if c != "sku" and c not in order]

@@ -1,12 +1,12 @@
 """Skew-safe positions and running totals within groups.
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
-task, and adaptive execution does not split window partitions.  A product
-feed has hot keys (a gift card SKU can hold a large share of all records), so
-numbering records within a key that way would make one task do a large part
-of the job.
+task, and adaptive execution does not split window partitions.  That is right
+for ordinary keys, but a product feed has hot ones (a gift card SKU can hold a
+large share of all records) that would make one task do a large part of the job.
 
-The functions here compute the same numbers without that bottleneck:
+``occurrence_number`` therefore counts the rows of each group first.  Groups
+larger than an average task are numbered apart from the rest:
 
 1. Identical rows are collapsed into one row with a count (map-side combine).
 2. Rows are range-partitioned on ``(group, order)``, so a hot group is split
@@ -16,6 +16,8 @@ The functions here compute the same numbers without that bottleneck:
    of the slices of the same group in earlier ranges are added as an offset.
    There are at most ``numPartitions`` slices per group, so the offset step is
    small and balanced too.
+5. Collapsed rows are expanded again in pieces of bounded length, dealt over
+   all tasks, so one record repeated without end is no burden for any of them.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from skumend.functions.columns import asc_last, null_last_struct
 from skumend.sources.tables import ensure_checkpoint_dir
 
 _PID = "_range_part"
+#: A group of at most this many rows is always numbered in one task.
+HOT_ROWS = 500_000
+#: Copies of one record that are expanded by one task.
+PIECE = 100_000
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -104,12 +110,35 @@ def running_total(
     )
 
 
+def hot_groups(df: DataFrame, group: Sequence[str], num_partitions: int, hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """Values of ``group`` with more than ``hot_rows`` rows and more than an average task has; None if there are none.
+
+    There are fewer of them than partitions, so they can always be broadcast.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    least = max(hot_rows, (total or 0) // num_partitions)
+    return sizes.where(F.col("_rows") > least).drop("_rows") if (largest or 0) > least else None
+
+
+def _spread_numbers(df: DataFrame, group: list[str], order: list[str], out: str, num_partitions: int) -> DataFrame:
+    """Positions within groups that are too large for one task."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(counted, group, order, "_n", "_end", num_partitions)
+    # The collapsed row covers positions _end - _n + 1 .. _end.
+    first = F.explode(F.sequence(F.col("_end") - F.col("_n") + 1, F.col("_end"), F.lit(PIECE).cast("long")))
+    pieces = ranked.select("*", first.alias("_first")).repartition(num_partitions, *group, "_first")
+    last = F.least(F.col("_first") + PIECE - 1, F.col("_end"))
+    return pieces.select(*df.columns, F.explode(F.sequence("_first", last)).alias(out))
+
+
 def occurrence_number(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str] | None = None,
     out: str = "rn",
     num_partitions: int | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Number the rows of each group 1..n in ``order`` (ascending, NULLs last).
 
@@ -121,11 +150,14 @@ def occurrence_number(
     group = list(group)
     if order is None:
         order = [c for c in df.columns if c not in group]
-    rest = [c for c in df.columns if c not in group and c not in order]
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_total(counted, group, list(order) + rest, "_n", "_end", num_partitions)
-    # The collapsed row covers positions _end - _n + 1 .. _end.
-    return ranked.select(
-        *df.columns,
-        F.explode(F.sequence(F.col("_end") - F.col("_n") + 1, F.col("_end"))).alias(out),
-    )
+    order = [*order, *(c for c in df.columns if c not in group and c not in order)]
+    n = _partitions(df, num_partitions)
+    hot = hot_groups(df, group, n, hot_rows)
+    ordered = Window.partitionBy(*group).orderBy(*(asc_last(order) or [F.lit(1)]))
+    number = F.row_number().over(ordered).cast("long").alias(out)
+    if hot is None:
+        return df.select("*", number)
+    hot = F.broadcast(hot.select(*[F.col(g).alias(f"_hot_{g}") for g in group]))
+    same = [df[g].eqNullSafe(hot[f"_hot_{g}"]) for g in group]
+    ordinary = df.join(hot, same, "left_anti").select("*", number)
+    return ordinary.unionByName(_spread_numbers(df.join(hot, same, "left_semi"), group, order, out, n))

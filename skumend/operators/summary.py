@@ -8,7 +8,9 @@ count unless ``drop_stale`` is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skumend.functions.columns import asc_last
@@ -139,9 +141,37 @@ def count_by_preview(table: DataFrame, n: int = 20, group: str = "name") -> Data
     return count_by(table, group).limit(n)
 
 
-def summary_top_k(summary: DataFrame, n: int = 20, group: str = "name") -> DataFrame:
-    """First ``n`` summary rows by name ascending (code point order), NULLs last."""
-    return summary.orderBy(*asc_last([group, "no_of_products"])).limit(n)
+def _by_name(group: str, collation: str | None) -> list[Column]:
+    """Order by name, NULL last; names a collation holds equal follow by code point."""
+    return [*([F.collate(F.col(group), collation).asc_nulls_last()] if collation else []), *asc_last([group, "no_of_products"])]
+
+
+def summary_top_k(summary: DataFrame, n: int = 20, group: str = "name", collation: str | None = None) -> DataFrame:
+    """First ``n`` summary rows by name ascending, NULLs last.
+
+    The order is by code point, or that of a Spark ``collation`` such as
+    ``UNICODE`` (a dictionary) or ``UTF8_LCASE`` (case ignored).
+    """
+    return summary.orderBy(*_by_name(group, collation)).limit(n)
+
+
+def listings(products: DataFrame, summary: DataFrame, n: int = 20, collation: str = "UNICODE") -> DataFrame:
+    """A look at both tables: ``n`` products, ``n`` live counts per name, and the first ``n`` summary rows.
+
+    Each listing has positions from 1; columns that it lacks are NULL.
+    """
+    shown = {
+        "products": (preview(products, n).select("name", "sku", "description"), asc_last(["sku"])),
+        "counts": (count_by_preview(products, n), asc_last(["name"])),
+        "summary": (summary_top_k(summary, n, collation=collation), _by_name("name", collation)),
+    }
+    parts = []
+    for listing, (rows, order) in shown.items():
+        # The window sees at most n rows.
+        position = F.row_number().over(Window.orderBy(*order)).alias("position")
+        parts.append(rows.select(F.lit(listing).alias("listing"), position, "*"))
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return both.select("listing", "position", "name", "sku", "description", "no_of_products")
 
 
 def in_name_order(summary: DataFrame, group: str = "name") -> DataFrame:
@@ -154,8 +184,7 @@ def in_name_order(summary: DataFrame, group: str = "name") -> DataFrame:
     The rows are sorted over many tasks and stored; a row's position is its
     place in its task's range plus the rows of all ranges before.
     """
-    order = [F.collate(F.col(group), "UNICODE").asc_nulls_last(), *asc_last([group, "no_of_products"])]
-    ranged = materialise(summary.orderBy(*order).select(group, "no_of_products", F.monotonically_increasing_id().alias("_id")))
+    ranged = materialise(summary.orderBy(*_by_name(group, "UNICODE")).select(group, "no_of_products", F.monotonically_increasing_id().alias("_id")))
     # The upper bits of the id number the range, the lower 33 the rows within it.
     ranged = ranged.select(group, "no_of_products", F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_place"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range

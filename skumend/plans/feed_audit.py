@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumend.operators import deliveries as dl
-from skumend.operators import profile
-from skumend.sources.feed import feed_batch, read_table, staged_records
+from skumend.operators import profile, similar
+from skumend.sources.feed import feed_batch, read_table, staged_deliveries, staged_records
+from skumend.sources.tables import scratch_dir, write_table
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,34 @@ def feed_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source", F.date_trunc("hour", "exported_at").alias("export_hour"))
         .agg(F.count(F.lit(1)).cast("long").alias("records"))
     )
+
+
+def partly_resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged files that hold more than half of the content of an earlier file."""
+    staged = staged_deliveries(read_table(spark, data_dir, "feed_deliveries"))
+    # NULL and the empty string differ in JSON.
+    value = F.unhex(F.md5(F.to_json(F.struct("name", "sku", "description")).cast("binary"))).alias("value")
+    contents = _rows(spark, data_dir).join(staged, "delivery_id", "left_semi").select(F.col("delivery_id").alias("id"), value).distinct()
+    found = similar.mostly_contained(contents, staged.select(F.col("delivery_id").alias("id"), F.col("delivered_at").alias("at")))
+    return found.select(F.col("id").alias("delivery_id"), "earlier_id", F.col("earlier_size").alias("earlier_records"), F.col("size").alias("records"), "shared")
+
+
+def buyer_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer names one typing slip apart, with how many staged records carry each."""
+    counts = staged_records(_rows(spark, data_dir)).where("name is not null").groupBy("name").agg(F.count("*").alias("records"))
+    pairs = similar.one_edit_apart(counts.select("name"))
+    others = counts.select(F.col("name").alias("similar_name"), F.col("records").alias("similar_records"))
+    return pairs.join(counts, "name").join(others, "similar_name").select("name", "similar_name", "records", "similar_records")
+
+
+def distinct_skus_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct SKUs for any range of export dates, from one stored digest per date."""
+    files = staged_deliveries(read_table(spark, data_dir, "feed_deliveries")).select("delivery_id", F.to_date("exported_at").alias("day"))
+    sketches = profile.daily_sketches(_rows(spark, data_dir).join(files, "delivery_id"), "day", "sku")
+    stored = write_table(sketches, scratch_dir(spark, "sketches"))
+    return profile.distinct_between(stored).withColumnRenamed("distinct_values", "distinct_skus")
+
+
+def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than a day in which an upstream system delivered no file."""
+    return dl.silences(read_table(spark, data_dir, "feed_deliveries"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skumend.operators.keys import distinct_on, duplicate_count, rekey_duplicates
 from skumend.operators.merge import group_changes, upsert
-from skumend.operators.summary import count_by, refresh_summary, row_count
+from skumend.operators.summary import count_by, listings, refresh_summary, row_count
 from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER, SUMMARY, SUMMARY_COLUMNS
 from skumend.sources.feed import feed_batch, products_table, read_table, summary_table
 from skumend.sources.tables import Version, VersionWriter, committed, ensure_table, scratch_dir, stage_like
@@ -57,10 +57,20 @@ def read_version(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return version.read(spark, "products"), version.read(spark, "summary")
 
 
-def check_keys(batch: DataFrame, key: str = "sku") -> None:
-    """Raise ``NullKeyError`` if any record of ``batch`` has a NULL key."""
-    if batch.where(F.col(key).isNull()).limit(1).count() > 0:
-        raise NullKeyError(f"the batch holds a record with a NULL {key}")
+def stage_batch(batch: DataFrame, key: str = "sku") -> DataFrame:
+    """Store ``batch`` shaped like products and return it read back.
+
+    A NULL key fails the write itself, which Spark then discards, so nothing
+    of the batch stays behind; ``NullKeyError`` tells why.
+    """
+    refused = f"the batch holds a record with a NULL {key}"
+    checked = batch.withColumn(key, F.coalesce(key, F.raise_error(F.lit(refused)).cast("string")))
+    try:
+        return stage_like(checked, PRODUCT, scratch_dir(batch.sparkSession, "batch"))
+    except Exception as error:
+        if refused in str(error):
+            raise NullKeyError(refused) from error
+        raise
 
 
 def repaired_batch(batch: DataFrame, key: str = "sku") -> tuple[DataFrame, DataFrame]:
@@ -111,8 +121,7 @@ def ingest(
     writer = VersionWriter(spark, out_dir)
     step = on_step or (lambda name: None)
     # The batch is used three times; its source, which may be CSV text, is read once.
-    batch = stage_like(batch, PRODUCT, scratch_dir(spark, "batch"))
-    check_keys(batch)
+    batch = stage_batch(batch)
 
     rekeyed, _ = repaired_batch(batch)
     staged = writer.write("staging", rekeyed)
@@ -194,6 +203,16 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_run(spark, data_dir).report
 
 
+def version_listings(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
+    """A look at the tables a run stored at ``path``: ``n`` rows each of products, live counts and summary."""
+    return listings(*read_version(spark, path), n)
+
+
+def ingest_run_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job, then 20 rows each of the products, the live counts and the summary it stored."""
+    return version_listings(spark, _feed_run(spark, data_dir).version.path)
+
+
 def buyer_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products every buyer gains and loses by one run of the whole job."""
     return group_changes(products_table(spark, data_dir), ingest_run(spark, data_dir), "name", "sku")

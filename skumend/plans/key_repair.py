@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumend.operators import keys
-from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER
+from skumend.plans.ingest import stage_batch
+from skumend.schemas import PRODUCT_COLUMNS, RECORD_ORDER
 from skumend.sources.feed import feed_batch, read_table, staged_records
-from skumend.sources.tables import scratch_dir, stage_like
 
 
 def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +26,12 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feed as one batch shaped like products, before key repair.
 
-    Fails before writing when a record has a NULL SKU; otherwise writes the
-    batch to a fresh per-run staging table under the shared folder and
-    returns it read back, so later steps read the staged copy rather than
-    recomputing it.
+    Writes the batch to a fresh per-run staging table under the shared folder
+    and returns it read back, so later steps read the staged copy rather than
+    recomputing it.  A record with a NULL SKU fails the write, which leaves
+    nothing behind.
     """
-    from skumend.plans.ingest import check_keys
-
-    batch = _batch(spark, data_dir)
-    check_keys(batch)
-    return stage_like(batch, PRODUCT, scratch_dir(spark, "staging"))
+    return stage_batch(_batch(spark, data_dir))
 
 
 def occurrence_number(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,9 @@ trim spaces on write), so the options below are always passed explicitly.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from skumend.schemas import PRODUCT
 
@@ -79,56 +77,33 @@ FIELD_COUNT = "field_count"
 NULL_SKU = "null_sku"
 
 
-def record_problem(text: str | None, expected_fields: int = 3, key_field: int = 1) -> str | None:
-    """Why one raw CSV record must be rejected, or None when it is valid.
+# A field that starts with a quote runs to the matching one (characters after it, up to the next
+# comma, still belong to it); any other runs to the next comma and takes quotes literally.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}[^,]*+|(?!")[^,]*+)'
 
-    Tokenises the record as the feed dialect does: a field that starts with
-    a quote runs to the matching unescaped quote (characters after it up to
-    the next comma still belong to the field); any other field runs to the
-    next comma and takes quotes literally.  The key field is NULL when it is
-    unquoted and empty.
+
+def record_problem(record: Column) -> Column:
+    """Why a raw CSV record of ``(name, sku, description)`` must be rejected, or NULL when it is valid.
+
+    The SKU is NULL when it is unquoted and empty.
     """
-    if text is None or text == "":
-        return BLANK
-    fields = 0
-    key_null = False
-    i, n = 0, len(text)
-    while True:
-        # At the start of a field.
-        if i < n and text[i] == '"':
-            i += 1
-            while True:
-                if i >= n:
-                    return UNTERMINATED_QUOTE
-                if text[i] == '"':
-                    if i + 1 < n and text[i + 1] == '"':
-                        i += 2
-                        continue
-                    i += 1
-                    break
-                i += 1
-            empty_unquoted = False
-        else:
-            empty_unquoted = i >= n or text[i] == ","
-        while i < n and text[i] != ",":
-            i += 1
-        if fields == key_field and empty_unquoted:
-            key_null = True
-        fields += 1
-        if i >= n:
-            break
-        i += 1  # the comma
-    if fields != expected_fields:
-        return FIELD_COUNT
-    if key_null:
-        return NULL_SKU
-    return None
-
-
-@pandas_udf(StringType())
-def record_problem_udf(records: pd.Series) -> pd.Series:
-    """Arrow-batched ``record_problem`` over a column of raw records."""
-    return records.map(record_problem)
+    return (
+        F.when(F.coalesce(record, F.lit("")) == "", BLANK)
+        .when(~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), UNTERMINATED_QUOTE)
+        .when(~record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{2}}\z"), FIELD_COUNT)
+        .when(record.rlike(rf"\A{_FIELD},,"), NULL_SKU)
+    )
+
+
+# The same for whole files, where a line feed outside quotes ends a record.  An open quote runs to the end of the file.
+_FILE_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\n]*+|\z)|[^,\n]*+)'
+_FILE_RECORD = rf"(?!\z)({_FILE_FIELD}(?:,{_FILE_FIELD})*+)(?:\n|\z)"
+
+
+def split_records(text: Column) -> Column:
+    """The records of a CSV file's text, header first; a line feed at the end starts no further one."""
+    return F.regexp_extract_all(text, F.lit(_FILE_RECORD), F.lit(1))
 
 
 def bad_records(raw: DataFrame) -> DataFrame:
@@ -139,7 +114,7 @@ def bad_records(raw: DataFrame) -> DataFrame:
     copies of a record count once.
     """
     data = raw.where(F.col("record_no") >= 1).select("delivery_id", "record_no", "record").distinct()
-    judged = data.withColumn("reason", record_problem_udf(F.col("record")))
+    judged = data.withColumn("reason", record_problem(F.col("record")))
     return judged.where(F.col("reason").isNotNull()).select(
         "delivery_id", F.col("record_no").cast("int").alias("record_no"), "reason"
     )

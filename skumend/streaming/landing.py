@@ -13,15 +13,10 @@ lands before its manifest row waits for it.
 
 from __future__ import annotations
 
-import gzip
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
 
-from skumend.sources.csv_feed import bad_records, csv_scan, delivery_of_file, quarantine
+from skumend.sources.csv_feed import bad_records, csv_scan, delivery_of_file, quarantine, split_records
 from skumend.sources.tables import VersionWriter
 from skumend.streaming.stream_ingest import applied_arrivals, apply_run_writes, load_state, run_writes
 from skumend.streaming.versions import ArrivalLog, latest_version, run_until_done, version_path
@@ -32,58 +27,10 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def split_records(text: str) -> list[str]:
-    """Split a CSV file's text into records, at line feeds outside quoted fields.
-
-    A quote opens a quoted field only at the start of a field; inside it,
-    ``""`` is one quote and the next lone quote closes it.  The line feed
-    that ends the last record does not start another one.  An unterminated
-    quote runs to the end of the file, making one (bad) record.
-    """
-    records: list[str] = []
-    start = 0
-    i, n = 0, len(text)
-    field_start = True
-    in_quotes = False
-    while i < n:
-        ch = text[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    i += 2
-                    continue
-                in_quotes = False
-        elif ch == '"' and field_start:
-            in_quotes = True
-            field_start = False
-        elif ch == ",":
-            field_start = True
-        elif ch == "\n":
-            records.append(text[start:i])
-            start = i + 1
-            field_start = True
-        else:
-            field_start = False
-        i += 1
-    if start < n:
-        records.append(text[start:])
-    return records
-
-
-def _file_text(content: bytes, path: str) -> str:
-    data = gzip.decompress(content) if path.endswith(".gz") else content
-    return data.decode("utf-8")
-
-
-@pandas_udf(ArrayType(StringType()))
-def file_records(contents: pd.Series, paths: pd.Series) -> pd.Series:
-    """The records of each landed file (gzip by its ``.gz`` name), header first."""
-    return pd.Series([split_records(_file_text(c, p)) for c, p in zip(contents, paths)])
-
-
-def landed_records(files: DataFrame) -> DataFrame:
-    """``delivery_id, record_no, record`` of landed files; record 0 is the header."""
-    split = files.select("delivery_id", F.posexplode(file_records(F.col("content"), F.col("path"))))
+def landed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``delivery_id, record_no, record`` of landed files, plain or gzip; record 0 is the header."""
+    files = delivery_of_file(spark.read.text(paths, wholetext=True))
+    split = files.select("delivery_id", F.posexplode(split_records(F.col("value"))))
     return split.select("delivery_id", F.col("pos").cast("int").alias("record_no"), F.col("col").alias("record"))
 
 
@@ -107,7 +54,7 @@ def publish_files(
         return
     rejected, records = stored.limit(0), spark.createDataFrame([], "name string, sku string, description string, delivery_id bigint")
     if paths:
-        raw = landed_records(delivery_of_file(spark.read.format("binaryFile").load(paths)))
+        raw = landed_records(spark, paths)
         rejected = writer.write("rejected", quarantine(raw, deliveries, bad_records(raw)))
         accepted = ready.join(rejected, "delivery_id", "left_anti")
         paths = [r["path"] for r in accepted.select("path").collect()]

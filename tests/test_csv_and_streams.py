@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from skumend.operators.deliveries import replay_in_order
 from skumend.schemas import PRODUCT
 from skumend.sources.feed import staged_records
-from skumend.sources.csv_feed import BLANK, FIELD_COUNT, NULL_SKU, UNTERMINATED_QUOTE, csv_scan, record_problem
-from skumend.streaming.landing import run_landing_stream, split_records
+from skumend.sources import csv_feed
+from skumend.sources.csv_feed import csv_scan
+from skumend.streaming.landing import run_landing_stream
 from skumend.streaming.stream_ingest import StopDrill, current_table, run_feed_stream
 from skumend.streaming.versions import read_latest
+from tests import plain_csv
 
 
 def write_file(path: str, text: str, packed: bool = False) -> None:
@@ -66,28 +69,26 @@ def test_csv_missing_path_fails(spark, scratch):
         csv_scan(spark, f"{scratch}/nothing-here").collect()
 
 
-@pytest.mark.parametrize(
-    "record, problem",
-    [
-        ("Ann,k,x", None),
-        ('Ann,k,"a, ""b"""', None),
-        ('"",k,', None),
-        ("", BLANK),
-        ("Ann,k", FIELD_COUNT),
-        ("Ann,k,x,y", FIELD_COUNT),
-        ("Ann,,x", NULL_SKU),
-        ('Ann,"",x', None),
-        ('Ann,k,"open', UNTERMINATED_QUOTE),
-    ],
-)
-def test_record_problem(record, problem):
-    assert record_problem(record) == problem
-
-
-def test_split_records_keeps_quoted_newlines():
-    text = 'h1,h2,h3\nA,k,"x\ny"\nB,j,z\n'
-    assert split_records(text) == ["h1,h2,h3", 'A,k,"x\ny"', "B,j,z"]
-    assert split_records('h\nA,k,"open\nB,j,z\n') == ["h", 'A,k,"open\nB,j,z\n']
+def made_up_texts(signs: str, n: int) -> list[str]:
+    """Random texts of CSV signs: most are broken in some way."""
+    rng = random.Random(8)
+    return ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(n)]
+
+
+def test_record_problems_equal_a_plain_reading(spark):
+    records = ["Ann,k,x", 'Ann,k,"a, ""b"""', '"",k,', "", None, "Ann,k", "Ann,k,x,y", "Ann,,x", 'Ann,"",x', 'Ann,k,"open', "a,b,c\n", "\na,b,"]
+    records += made_up_texts('a",,\n', 3000) + ['x,k,"' + '""' * 50_000 + '"', 'x,k,"' + 'a""' * 50_000]
+    df = spark.createDataFrame(list(enumerate(records)), "i int, record string")
+    found = {r["i"]: r["problem"] for r in df.select("i", csv_feed.record_problem(F.col("record")).alias("problem")).collect()}
+    assert found == {i: plain_csv.record_problem(r) for i, r in enumerate(records)}
+
+
+def test_records_of_a_file_equal_a_plain_reading(spark):
+    texts = ['h1,h2,h3\nA,k,"x\ny"\nB,j,z\n', 'h\nA,k,"open\nB,j,z\n', "", "\n", "\n\n", "a\n\nb"] + made_up_texts('a",\n\n', 3000)
+    texts.append("h,h,h\n" + 'A,"k","x\ny ""z"""\n' * 20_000)
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = {r["i"]: r["records"] for r in df.select("i", csv_feed.split_records(F.col("text")).alias("records")).collect()}
+    assert found == {i: plain_csv.split_records(t) for i, t in enumerate(texts)}
 
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)

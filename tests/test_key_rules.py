@@ -117,11 +117,12 @@ def test_rerun_on_own_output_changes_nothing(spark, scratch):
     assert rows(second.summary) == rows(first.summary)
 
 
-def test_numbering_survives_repartitioning_and_hot_keys(spark):
+@pytest.mark.parametrize("hot_rows", [10, 100, 10**6])
+def test_numbering_survives_repartitioning_and_hot_keys(spark, hot_rows):
     # One hot key holds most rows; the numbering must still be 1..n in order.
     data = [(f"n{i % 97:03d}", "HOT", f"d{i}") for i in range(3000)] + [(f"n{i}", f"k{i % 50}", None) for i in range(500)]
     df = products(spark, data).repartition(7)
-    numbered = occurrence_number(df, ["sku"], ["name", "description"], num_partitions=5)
+    numbered = occurrence_number(df, ["sku"], ["name", "description"], num_partitions=5, hot_rows=hot_rows)
     got = {(r["name"], r["sku"], r["description"]): r["rn"] for r in numbered.collect()}
     expected = {}
     for sku in {d[1] for d in data}:
@@ -195,3 +196,44 @@ def test_summary_in_dictionary_order(spark):
     listed = in_name_order(spark.createDataFrame(rows[::-1], "name string, no_of_products int").repartition(5)).orderBy("position").collect()
     assert [r["position"] for r in listed] == list(range(1, len(names) + 1))
     assert [(r["name"], r["no_of_products"]) for r in listed] == rows
+
+
+def test_copies_of_one_record_are_numbered_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("skumend.operators.ranking.PIECE", 7)
+    df = products(spark, [("Ann", None, "x")] * 50 + [("Bo", None, "y")] * 3 + [("Bo", "k", "y")] * 2)
+    numbered = occurrence_number(df, ["sku"], num_partitions=4, hot_rows=5)
+    expected = [("Ann", None, "x", i) for i in range(1, 51)] + [("Bo", None, "y", i) for i in (51, 52, 53)] + [("Bo", "k", "y", i) for i in (1, 2)]
+    assert sorted(map(tuple, numbered.collect()), key=_order) == sorted(expected, key=_order)
+
+
+def test_a_null_key_leaves_no_data_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skumend.plans.ingest.scratch_dir", lambda spark, label: f"{tmp_path}/{label}")
+    with pytest.raises(NullKeyError):
+        ingest(spark, products(spark, [("Ann", "k", "x"), ("Bo", None, "y")] * 50).repartition(8), f"{tmp_path}/out")
+    assert not [p for p in tmp_path.rglob("*") if p.is_file() and not p.name.endswith(".crc")]
+
+
+def test_previews_show_rows_of_the_table_and_full_counts(spark):
+    table = products(spark, [(f"n{i % 30}", f"k{i}", None) for i in range(90)] + [(None, "a", "b")])
+    shown = rows(summary.preview(table, 20))
+    assert len(set(shown)) == 20 and set(shown) <= set(rows(table))
+    counted = rows(summary.count_by_preview(table, 20))
+    assert len(counted) == 20 and set(counted) <= {(f"n{i}", 3) for i in range(30)} | {(None, 1)}
+    assert len(rows(summary.preview(table, 200))) == 91
+
+
+def test_first_summary_rows_by_collation(spark):
+    stored = spark.createDataFrame([("b", 1), ("B", 2), ("a", 3), ("\u00c4", 4), (None, 5), ("C", 6)], SUMMARY)
+    first = lambda collation: [r["name"] for r in summary.summary_top_k(stored, 4, collation=collation).collect()]
+    assert first(None) == ["B", "C", "a", "b"]
+    assert first("UNICODE") == ["a", "\u00c4", "b", "B"]
+
+
+def test_listings_of_a_stored_version(spark, scratch):
+    from skumend.plans.ingest import version_listings
+
+    result = run(spark, scratch, [("b", "k", "x"), ("B", "m", "x"), ("a", "n", None)], [("a", "o", "z")])
+    shown = [tuple(r) for r in version_listings(spark, result.version.path, 2).orderBy("listing", "position").collect()]
+    assert [r[:2] for r in shown] == [(x, i) for x in ("counts", "products", "summary") for i in (1, 2)]
+    assert [r[2:] for r in shown[4:]] == [("a", None, None, 2), ("b", None, None, 1)]
+    assert {r[2:5] for r in shown[2:4]} <= set(rows(result.products))

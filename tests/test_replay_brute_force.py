@@ -15,8 +15,11 @@ def _order_key(record):
     return (name is None, name or "", description is None, description or "")
 
 
-def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None):
-    """Products and summary after all runs; ``history`` gets (delivery, records, written rows, rows they replaced)."""
+def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None, skipped_file=None):
+    """Products and summary after all runs; ``history`` gets (delivery, records, written rows, rows they replaced).
+
+    Deliveries of ``skipped_file`` are left out.
+    """
     rows = pq.read_table(f"{data_dir}/feed_rows.parquet").to_pylist()
     deliveries = pq.read_table(f"{data_dir}/feed_deliveries.parquet").to_pylist()
     products = {r["sku"]: (r["name"], r["sku"], r["description"]) for r in pq.read_table(f"{data_dir}/products.parquet").to_pylist()}
@@ -25,7 +28,7 @@ def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None)
     for r in rows:
         records.setdefault(r["delivery_id"], {})[r["line_no"]] = (r["name"], r["sku"], r["description"])
     runs = sorted(
-        (d for d in deliveries if d["status"] == "staged"), key=lambda d: tuple(d[c] for c in order)
+        (d for d in deliveries if d["status"] == "staged" and d["file_name"] != skipped_file), key=lambda d: tuple(d[c] for c in order)
     )
     for run in runs:
         batch = list(records.get(run["delivery_id"], {}).values())
