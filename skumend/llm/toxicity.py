@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skumend.llm.storage import small, stored
-from skumend.llm.words import SLICE_BYTES, hashed_words, slices, text_bytes
+from skumend.llm.words import hashed_words, slices, text_bytes
 
 #: Bound of each class of labelled documents the model is fitted on.
 MAX_LABELLED = 4_000
@@ -34,6 +34,8 @@ MAX_WORDS = 6_000
 MAX_VOCABULARY = 200_000
 #: Discount for each skipped character, and the longest stretch of a subsequence.
 DECAY, SPAN = 0.5, 5
+#: Words judged at once.
+CHUNK = 20_000
 
 # Character codes: 1-26 letters, 27 other digits, 28 the edge of a word, 29-63 bytes of other
 # alphabets; 0 is dropped (punctuation).  Digits and signs used in place of letters count as those.
@@ -45,6 +47,8 @@ for _sign, _letter in zip(b"013457@$", b"oieastas", strict=True):
 _CODE[128:] = 29 + np.arange(128) % 35
 _EDGE = 28
 _SIZE = 64**3
+#: Names of the columns that hold the evidence until it is turned into a score.
+TOP, NUMBER = "_toxicity_top", "_toxicity_number"
 
 
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +112,10 @@ class ToxicityModel:
         return total / _norms(weight, index, len(words)) + self.offset
 
     def evidence(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Per text: the largest word value, and the number of toxic words (logarithm)."""
+        """Per text: the largest word value, and the number of toxic words (logarithm).
+
+        A word spelled with spaces, letter by letter, is judged as one.
+        """
         n = len(ends) - 1
         words, bounds, starts, stops = hashed_words(data, ends, places=True)
         out = np.zeros((n, 2))
@@ -117,13 +124,36 @@ class ToxicityModel:
             return out
         _, first, which = np.unique(words, return_index=True, return_inverse=True)
         raw = data[ends[0] : ends[-1]].tobytes()
-        distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist(), strict=True)]
-        value = self.words(distinct)[which]
-        filled = np.flatnonzero(np.diff(bounds))
-        out[filled, 0] = np.clip(np.maximum.reduceat(value, bounds[filled]), -1, 1)
-        out[filled, 1] = np.log1p(np.add.reduceat((value > 0).astype(float), bounds[filled]))
+        value = self.judged(raw, starts[first], stops[first])[which]
+        owner = np.repeat(np.arange(n), np.diff(bounds))
+        lead = np.frombuffer(raw, np.uint8)[starts]
+        letter = stops - starts == 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+        begin, end = spelled_out(letter, owner)
+        value = np.concatenate([value, self.judged(raw, starts[begin], stops[end])])
+        owner = np.concatenate([owner, owner[begin]])
+        np.maximum.at(out[:, 0], owner, np.clip(value, -1, 1))
+        out[:, 1] = np.log1p(np.bincount(owner[value > 0], minlength=n))
         return out
 
+    def judged(self, raw: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Values of the words at these places, a bounded number at a time."""
+        found = [np.zeros(0)]
+        for i in range(0, len(starts), CHUNK):
+            places = zip(starts[i : i + CHUNK].tolist(), stops[i : i + CHUNK].tolist(), strict=True)
+            found.append(self.words([raw[a:b] for a, b in places]))
+        return np.concatenate(found)
+
+
+def spelled_out(single: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of each run of three or more one-letter words within a text."""
+    at = np.flatnonzero(single)
+    if not len(at):
+        return at, at
+    breaks = np.flatnonzero((np.diff(at) > 1) | (np.diff(owner[at]) > 0))
+    begin, end = at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [len(at) - 1]])]
+    long = end - begin >= 2
+    return begin[long], end[long]
+
 
 def _separate(toxic: list[bytes], clean: list[bytes]) -> tuple[np.ndarray, float]:
     """Train the support vector machine on labelled words; returns subsequence weights and offset."""
@@ -254,20 +284,20 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not insults or not others:
         return ToxicityModel(np.zeros(_SIZE), -1.0, (0.0, 0.0, -30.0))
     words_model = ToxicityModel(*fit_words(insults + _stretched(insults), others), ())
-    rows = _with_evidence(labelled, words_model).select("toxic", "top", "number").toArrow()
-    evidence = np.c_[rows["top"].to_numpy(), rows["number"].to_numpy()]
+    rows = _with_evidence(labelled, words_model).select("toxic", TOP, NUMBER).toArrow()
+    evidence = np.c_[rows[TOP].to_numpy(), rows[NUMBER].to_numpy()]
     return ToxicityModel(words_model.table, words_model.offset, fit_documents(evidence, rows["toxic"].to_numpy()))
 
 
 def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    names = [c for c in docs.columns if c not in ("text", "top", "number")]
-    schema = docs.select(*names, F.lit(0.0).alias("top"), F.lit(0.0).alias("number")).schema
+    names = [c for c in docs.columns if c != "text"]
+    schema = docs.select(*names, F.lit(0.0).alias(TOP), F.lit(0.0).alias(NUMBER)).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = text_bytes(batch["text"])
-            parts = [shared.value.evidence(data, ends[a : b + 1]) for a, b in slices(ends, 4 * SLICE_BYTES)]
+            parts = [shared.value.evidence(data, ends[a : b + 1]) for a, b in slices(ends)]
             found = np.concatenate(parts) if parts else np.zeros((0, 2))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(found[:, 0]), pa.array(found[:, 1])], schema.names)
 
@@ -280,6 +310,6 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     NULL and empty texts hold no toxic word and score as clean.
     """
     top, number, bias = (F.lit(float(x)) for x in model.top)
-    margin = top * F.col("top") + number * F.col("number") + bias
+    margin = top * F.col(TOP) + number * F.col(NUMBER) + bias
     found = _with_evidence(docs.drop("toxicity_score"), model)
-    return found.withColumn("toxicity_score", 1 / (1 + F.exp(-margin))).drop("top", "number")
+    return found.withColumn("toxicity_score", 1 / (1 + F.exp(-margin))).drop(TOP, NUMBER)
