@@ -105,16 +105,15 @@ def _contexts(before: Column) -> Column:
 
 def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often each pattern occurs in all texts, whatever follows it: ``(pattern, total)``."""
-    words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
-    pairs = texts.select(words.alias("words")).select(F.explode(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))).alias("w"))
-    last = small(patterns.select(F.substring_index("pattern", " ", -1).alias("last")).distinct())
-    pairs = pairs.select(F.col("w.words").alias("first"), F.col("w.next").alias("last")).join(last, "last")
-    pairs = pairs.select(F.col("last").alias("one"), F.concat_ws(" ", "first", "last").alias("two"))
-    patterns = small(patterns.select("pattern"))
-    for name in ("one", "two"):
-        pairs = pairs.join(patterns.select(F.col("pattern").alias(name), F.lit(1).alias(f"in_{name}")), name, "left")
-    hits = F.filter(F.array(F.when(F.col("in_one") == 1, F.col("one")), F.when(F.col("in_two") == 1, F.col("two"))), lambda p: p.isNotNull())
-    return pairs.where("in_one = 1 or in_two = 1").select(F.explode(hits).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("total"))
+    words = texts.select(F.split(F.lower("text"), r"[\x20\x09-\x0D]+").alias("words"))
+    # Single words are few enough to be counted first; of the many pairs, only patterns are counted.
+    ones = words.select(F.explode("words").alias("pattern")).groupBy("pattern").agg(F.count("*").alias("total"))
+    # Patterns are distinct.  An inner join stays behind the count, where Spark would move a semi join before it.
+    ones = ones.join(patterns.select("pattern"), "pattern")
+    pairs = words.select(F.explode(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))).alias("w"))
+    two = small(patterns.where("instr(pattern, ' ') > 0").select("pattern"))
+    pairs = pairs.select(F.concat_ws(" ", "w.words", "w.next").alias("pattern")).join(two, "pattern", "left_semi")
+    return ones.unionByName(pairs.groupBy("pattern").agg(F.count("*").alias("total")))
 
 
 def learned_values(texts: DataFrame, spans: DataFrame) -> DataFrame:
