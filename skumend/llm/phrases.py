@@ -131,22 +131,20 @@ def _scan(scan: int, longest: int, table: Callable[[], np.ndarray]) -> Callable[
 
 
 def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases found by their words; the empty phrase stands for all words of a language."""
+    """Count the phrases found by their words, each named by language and phrase; the empty phrase stands for all words."""
 
-    def rows(counts: list[tuple[np.ndarray, np.ndarray]], names: dict[int, tuple[str, bytes]]) -> pa.RecordBatch:
+    def rows(counts: list[tuple[np.ndarray, np.ndarray]], names: dict[int, bytes]) -> pa.RecordBatch:
         code, which = np.unique(np.concatenate([c for c, _ in counts]), return_inverse=True)
         total = np.bincount(which, np.concatenate([n for _, n in counts])).astype(np.int64)
-        named = [names[c] for c in code.tolist()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([x[0] for x in named]), pa.array([x[1] for x in named], pa.binary()).cast(pa.string()), pa.array(total)],
-            ["lang", "phrase", "n"],
-        )
+        named = pa.array([names[c] for c in code.tolist()], pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([named, pa.array(total)], ["name", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, names, size = table(), [], {}, 0
         for batch in batches:
             data, ends = text_bytes(batch["text"])
             langs, spelled = _languages(batch["lang"]), batch["lang"].to_pylist()
+            heads = [lang.encode() + b"\t" for lang in spelled]
             for a, b in slices(ends):
                 words = Words(data, ends[a : b + 1], langs[a:b])
                 if not len(words.codes):
@@ -156,7 +154,7 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                 for lang in set(spelled[a:b]):
                     total = int(per_text[[s == lang for s in spelled[a:b]]].sum())
                     key = hash_bytes(b"\0" + lang.encode())
-                    names[key] = (lang, b"")
+                    names[key] = lang.encode() + b"\t"
                     counts.append((np.array([key], np.uint64), np.array([total])))
                 frequent = reached(known, part) < _NEVER
                 for length in range(1, longest + 1):
@@ -174,9 +172,9 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                     for c, i in zip(code.tolist(), at[first].tolist(), strict=True):
                         if c not in names:
                             phrase = b" ".join(raw[words.starts[i] : words.stops[i + length - 1]].lower().split())
-                            names[c] = (spelled[a + words.text[i]], phrase)
+                            names[c] = heads[a + words.text[i]] + phrase
                     size += len(code)
-                if size > BUFFER or len(names) > BUFFER // 16:
+                if size > BUFFER or len(names) > BUFFER // 4:
                     yield rows(counts, names)
                     counts, names, size = [], {}, 0
         if counts:
@@ -211,8 +209,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
         table = table.copy()
         table[slot[table[slot] == _NEVER]] = scan
     shared = spark.sparkContext.broadcast(table)
-    exact = texts.select("lang", "text").mapInArrow(_recount(longest, lambda: shared.value), "lang string, phrase string, n long")
-    return exact.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    exact = texts.select("lang", "text").mapInArrow(_recount(longest, lambda: shared.value), "name string, n long")
+    exact = exact.groupBy("name").agg(F.sum("n").alias("n"))
+    # The language ends at the last tab: phrases hold none.
+    lang, phrase = F.regexp_extract("name", "(?s)^(.*)\t", 1), F.substring_index("name", "\t", -1)
+    return exact.select(lang.alias("lang"), phrase.alias("phrase"), "n").where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _part(words: Column, start: int | Column, length: int | Column) -> Column:
