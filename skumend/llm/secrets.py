@@ -3,7 +3,8 @@
 Three kinds have a known form: values assigned to names like ``password``,
 access keys, and long hexadecimal strings.  Other keys are found by their
 randomness.  Every long run of key characters, without the signs that part its
-groups, gets an encoding by the letters it groups, gets an encoding by the letters it uses; under that encoding three tests three tests ask whether the characters could be
+groups, gets an encoding by the letters it uses; under that encoding three tests
+ask whether the characters could be
 drawn at random: a chi-squared test of equal frequencies, a runs test, and a
 test of the correlation between neighbours.  Where the encoding has all letters,
 a fourth asks whether those common in words prevail.  Their combined p-value is near 0
