@@ -11,7 +11,8 @@ Which phrases have reached the threshold is kept in a table of fixed size,
 ``SLOTS`` bytes, that every task gets.  Two phrases may share its slots; then one
 of them is counted earlier than need be, or in vain, but none is missed.  The
 scans count 64-bit codes of phrases; a last scan counts the phrases found by
-their words, so the results are exact.
+their words, so the results are exact.  It picks them with a finer table, of one
+bit for each of ``BITS`` slots, that holds the frequent phrases alone.
 
 Defined results: a NULL text is empty and a NULL language is ``und``; other
 columns are ignored; equal rows count each; an empty table gives no phrases.
@@ -20,6 +21,7 @@ columns are ignored; equal rows count each; an empty table gives no phrases.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from skumend.llm.words import hashed_words, mix, slices, text_bytes
 
 SHARDS = 2
 SLOTS = 1 << 24
+BITS = 1 << 27
 #: Phrase codes that are added up in a task before they leave it.
 BUFFER = 1 << 22
 _NEVER = 255
@@ -58,9 +61,15 @@ class Words:
         return mix(codes[:-1] * _ODD + self.codes[length - 1 :]), whole
 
 
-def slots(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two slots of each code."""
-    return (codes % np.uint64(SLOTS)).astype(np.int64), ((codes >> np.uint64(32)) % np.uint64(SLOTS)).astype(np.int64)
+def slots(codes: np.ndarray, size: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots of each code in a table of ``size`` slots."""
+    return (codes % np.uint64(size)).astype(np.int64), ((codes >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
+
+
+def _slots_of(code: Column, size: int) -> Column:
+    """One row for each of the two slots of a code."""
+    places = (code.bitwiseAND(size - 1), F.shiftrightunsigned(code, 32).bitwiseAND(size - 1))
+    return F.explode(F.array(*[p.cast("int") for p in places]))
 
 
 def reached(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -69,6 +78,22 @@ def reached(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.maximum(table[first], table[second])
 
 
+def frequent_bits(codes: DataFrame) -> np.ndarray:
+    """The table of single bits with both slots of every ``code`` set; at most ``BITS / 64`` numbers reach the driver."""
+    slot = codes.select(_slots_of(F.col("code"), BITS).alias("slot"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63))
+    rows = slot.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, "<i8")
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def is_frequent(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which phrases have both slots set: all frequent ones, and few others."""
+    first, second = slots(codes, BITS)
+    return (bits[first >> 3] >> (first & 7) & bits[second >> 3] >> (second & 7) & 1).astype(bool)
+
+
 def _languages(column: pa.Array) -> np.ndarray:
     data, ends = text_bytes(column)
     raw = data.tobytes()
@@ -156,7 +181,7 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                     key = hash_bytes(b"\0" + lang.encode())
                     names[key] = lang.encode() + b"\t"
                     counts.append((np.array([key], np.uint64), np.array([total])))
-                frequent = reached(known, part) < _NEVER
+                frequent = is_frequent(known, part)
                 for length in range(1, longest + 1):
                     if length > 1:
                         if len(part) < 2:
@@ -165,7 +190,7 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                         frequent = frequent[:-1] & frequent[1:]
                         part, whole = words.longer(part, length)
                         frequent &= whole
-                        frequent[frequent] = reached(known, part[frequent]) < _NEVER
+                        frequent[frequent] = is_frequent(known, part[frequent])
                     at = np.flatnonzero(frequent)
                     code, first, count = np.unique(part[at], return_index=True, return_counts=True)
                     counts.append((code, count))
@@ -192,7 +217,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts = stored_in_parts(texts.withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")), "shards", "shard")
     table = np.full(SLOTS, _NEVER, np.uint8)
-    counts = None
+    counts, complete = None, []
     # Phrases of each length start at the latest when those one word shorter are complete.
     for scan in range(SHARDS * longest):
         shared = spark.sparkContext.broadcast(table)
@@ -202,13 +227,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
         added = both.groupBy("code", "start").agg(F.sum("n").alias("n"))
         # Of complete phrases only the frequent ones are of use.
         counts = stored(added.where((F.col("n") >= least) | (F.col("start") > scan - SHARDS + 1)), "counts")
+        complete.append(counts.where((F.col("n") >= least) & (F.col("start") <= scan - SHARDS + 1)).select("code"))
         # At most as many different slots as the table has.
-        places = [F.col("code").bitwiseAND(SLOTS - 1), F.shiftrightunsigned("code", 32).bitwiseAND(SLOTS - 1)]
-        found = counts.where(F.col("n") >= least).select(F.explode(F.array(*[p.cast("int") for p in places])).alias("slot")).distinct()
+        found = counts.where(F.col("n") >= least).select(_slots_of(F.col("code"), SLOTS).alias("slot")).distinct()
         slot = found.toArrow()["slot"].to_numpy()
         table = table.copy()
         table[slot[table[slot] == _NEVER]] = scan
-    shared = spark.sparkContext.broadcast(table)
+    shared = spark.sparkContext.broadcast(frequent_bits(reduce(DataFrame.unionByName, complete)))
     exact = texts.select("lang", "text").mapInArrow(_recount(longest, lambda: shared.value), "name string, n long")
     exact = exact.groupBy("name").agg(F.sum("n").alias("n"))
     # The language ends at the last tab: phrases hold none.
