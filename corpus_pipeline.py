@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumend.llm import packing, quality, secrets
-from skumend.llm.decontamination import benchmark_leaks
+from skumend.llm.decontamination import SHINGLE, benchmark_leaks
 from skumend.llm.near_duplicates import near_duplicates
 from skumend.llm.storage import small, stored
 from skumend.sources.feed import read_table
@@ -36,20 +36,40 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return scored.where(F.col("quality_score") >= MIN_QUALITY).select(*docs.columns)
 
 
+#: Numbers from here on stand for rows that their id doesn't tell apart.
+_BY_TEXT = 1 << 62
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree by 80 % or more."""
-    dropped = small(stored(near_duplicates(docs).where("not kept").select("doc_id"), "dropped"))
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    # Rows that share an id are one document; the first in order of their columns stays.
-    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    rest = docs.join(small(repeated), "doc_id", "left_anti").join(dropped, "doc_id", "left_anti")
-    return rest.unionByName(first.join(dropped, "doc_id", "left_anti")).select(*docs.columns)
+    """One document of each group whose five-word shingles agree by 80 % or more.
+
+    Rows without an id, and those that share one, count as the same document
+    only if their texts are equal too; of such rows the first in order of their
+    columns stays.
+    """
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = small(stored(ids.withColumnRenamed("doc_id", "repeated_id"), "repeated-ids"))
+    told_apart = docs["doc_id"].isNotNull() & repeated["repeated_id"].isNull()
+    by_text = F.xxhash64(docs["doc_id"], docs["text"]).bitwiseAND(_BY_TEXT - 1) + F.lit(_BY_TEXT)
+    key = F.when(told_apart, docs["doc_id"].cast("long")).otherwise(by_text)
+    keyed = docs.join(repeated, docs["doc_id"] == repeated["repeated_id"], "left").select(key.alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("key")).distinct(), "dropped")
+    kept = keyed.join(small(dropped), "key", "left_anti")
+    first = kept.where(F.col("key") >= _BY_TEXT).groupBy("key").agg(F.min("row").alias("row"))
+    return kept.where(F.col("key") < _BY_TEXT).unionByName(first).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a copy or near copy of a benchmark item."""
-    leaks = stored(benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(small(leaks), "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a copy or near copy of a benchmark item.
+
+    Items of fewer than five words don't count: ordinary text holds them by chance.
+    """
+    # Known by their text, documents need no id.
+    text = F.xxhash64(docs["text"])
+    found = benchmark_leaks(docs.select(text.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = small(stored(found.where(F.col("n_words") >= SHINGLE).select(F.col("doc_id").alias("leak")).distinct(), "leaks"))
+    return docs.join(leaks, text == leaks["leak"], "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,16 +11,19 @@ all such block values misses none.  A match counts if the word shingles,
 weighted by how often they occur, have a similarity of 0.8 or more.
 
 Words are runs of letters and digits in lower case, so changed punctuation
-and capitals don't hide a copy.
+and capitals don't hide a copy.  In scripts written without spaces each
+character is a word.
 
-Defined results: NULL texts and items are empty; an item with fewer than five
-words is too short to tell a copy from chance and never matches; documents or
-items without an id are left out; rows that share an id count as one.
+Defined results: NULL texts and items are empty, and empty items never match;
+an item with fewer than five words is one shingle, so only its exact words in
+a row match, which may be chance (``n_words`` tells); documents or items
+without an id are left out; rows that share an id count as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -42,14 +45,27 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+#: Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
+def shingles(word: Column, size: int = SHINGLE) -> Column:
+    """Hashes of all shingles of ``size`` words in order; none if there are fewer words."""
+    hashed = F.transform(word, lambda w, i: F.xxhash64(w, *(F.get(word, i + k) for k in range(1, size))))
+    return F.slice(hashed, 1, F.greatest(F.size(word) - (size - 1), F.lit(0)))
 
 
-def shingles(word: Column) -> Column:
-    """Hashes of all five-word shingles in order; none if there are fewer words."""
-    hashed = F.transform(word, lambda w, i: F.xxhash64(w, *(F.get(word, i + k) for k in range(1, SHINGLE))))
-    return F.slice(hashed, 1, F.greatest(F.size(word) - (SHINGLE - 1), F.lit(0)))
+def item_shingles(word: Column) -> Column:
+    """The five-word shingles of a text with that many words, else its whole sequence as one."""
+    found = F.when(F.size(word) >= SHINGLE, shingles(word))
+    for size in range(1, SHINGLE):
+        found = found.when(F.size(word) == size, shingles(word, size))
+    return found.otherwise(F.array().cast("array<bigint>"))
 
 
 def counted(values: Column) -> Column:
@@ -102,17 +118,19 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
     items = (
         items.where("item_id is not null")
         .select("item_id", words(F.col("text")).alias("words"))
-        .where(F.size("words") >= SHINGLE)
+        .where(F.size("words") > 0)
         .select("item_id", "words", F.size("words").alias("n_words"))
     )
-    places = items.select("n_words", F.posexplode(shingles(F.col("words"))).alias("at", "shingle")).distinct()
-    hits = docs.select("doc_id", F.posexplode(shingles(F.col("words"))).alias("place", "shingle")).join(small(places), "shingle")
+    places = items.select("n_words", F.posexplode(item_shingles(F.col("words"))).alias("at", "shingle")).distinct()
+    short = [r["n_words"] for r in items.where(F.col("n_words") < SHINGLE).select("n_words").distinct().collect()]
+    parts = [docs.select("doc_id", F.posexplode(shingles(F.col("words"), n)).alias("place", "shingle")) for n in (SHINGLE, *short)]
+    hits = reduce(DataFrame.unionByName, parts).join(small(places), "shingle")
     starts = hits.select("doc_id", (F.col("place") - F.col("at")).alias("first"), "n_words").distinct()
     windows = docs.join(small(stored(starts, "windows")), "doc_id")
     first = F.greatest("first", F.lit(0))
     cut = F.slice("words", first + 1, F.least("first", F.lit(0)) + F.col("n_words"))
     windows = windows.select("doc_id", "n_words", first.alias("first_word"), cut.alias("cut"))
-    windows = windows.select("*", simhash(F.col("cut")).alias("print"), counted(shingles(F.col("cut"))).alias("shingles"))
+    windows = windows.select("*", simhash(F.col("cut")).alias("print"), counted(item_shingles(F.col("cut"))).alias("shingles"))
     numbers = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
     windows = windows.select("*", F.explode(numbers).alias("block")).withColumn("value", _block(F.col("print"), F.col("block")))
 
@@ -126,7 +144,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8)
     near = windows.join(small(index.drop("flip")), ["n_words", "block", "value"]).where(
         (F.bit_count(apart) <= RADIUS) & (F.array_position(agreeing, F.lit(True)) == F.col("block") + 1)
     )
-    wanted = items.select("item_id", counted(shingles(F.col("words"))).alias("item_shingles"))
+    wanted = items.select("item_id", counted(item_shingles(F.col("words"))).alias("item_shingles"))
     n_shingles = items.agg(F.sum("n_words")).first()[0] or 0
     near = near.join(F.broadcast(wanted) if n_shingles <= MAX_BROADCAST_ROWS else wanted, "item_id")
     common = F.size(F.array_intersect("shingles", "item_shingles"))

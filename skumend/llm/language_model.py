@@ -16,7 +16,8 @@ A word that starts a large share of all pairs is spread over several buckets.
 
 Words are compared by 64-bit hashes.  Defined results: NULL texts are empty
 and consist of the end token; without training text every token is unknown
-and certain (score 0).
+and certain (score 0).  If no word is rare enough for a discount, one token is
+set aside for unknown words, so every text has a finite score.
 """
 
 from __future__ import annotations
@@ -89,11 +90,13 @@ def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Discounts:
-    """What is left of a count, by count, and the number of tokens and of different entries."""
+    """What is left of a count, by count, the number of tokens and of different entries, and the chance of all others."""
 
     factor: np.ndarray
     total: int = 0
     distinct: int = 0
+    spare: int = 0
+    unknown: float = 1.0
 
     @classmethod
     def of(cls, seen: list[int]) -> Discounts:
@@ -109,7 +112,10 @@ class Discounts:
             factor[r] = (turing - rest) / (1 - rest) if rest < 1 else 0
             if not 0 < factor[r] < 1:
                 factor[r] = 1 - 0.5 / r
-        return cls(factor, total, distinct)
+        low = np.arange(1, GOOD_TURING + 1) * np.array(n[:GOOD_TURING], float)
+        freed = float(low.sum() - low @ factor[1 : GOOD_TURING + 1])
+        spare = int(total > 0 and freed <= 0)  # nothing was discounted: set one token aside
+        return cls(factor, total, distinct, spare, (freed + spare) / (total + spare) if total else 1.0)
 
     def __call__(self, counts: np.ndarray) -> np.ndarray:
         return self.factor[np.minimum(counts, GOOD_TURING + 1)]
@@ -120,8 +126,8 @@ def _summary(counts: np.ndarray) -> list[int]:
     return [int(some.sum()), len(some), *(int((some == r).sum()) for r in range(1, GOOD_TURING + 2))]
 
 
-def _chances(counts: np.ndarray, words: Discounts, unknown: float) -> np.ndarray:
-    return np.where(counts > 0, words(counts) * counts / max(1, words.total), unknown)
+def _chances(counts: np.ndarray, words: Discounts) -> np.ndarray:
+    return np.where(counts > 0, words(counts) * counts / max(1, words.total + words.spare), words.unknown)
 
 
 def _ask_words(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -149,9 +155,9 @@ def _count_words(table: pa.Table) -> pa.Table:
     asked = [_numbers(x, np.uint64) for x in table["words"]]
     counts = np.concatenate([_numbers(x, np.uint32) for x in table["counts"]])
     _, place = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(place, counts).astype(np.uint32)
+    total = np.bincount(place, counts).astype(np.int64)
     parts = np.split(total[place], np.cumsum([len(x) for x in asked])[:-1])
-    seen = [_summary(total.astype(np.int64))] + [None] * (len(table) - 1)
+    seen = [_summary(total)] + [None] * (len(table) - 1)
     return pa.table(
         [table["bucket"], table["batch"], _packed(parts), pa.nulls(len(table), pa.binary()), pa.array(seen, pa.list_(pa.int64()))],
         ["bucket", "batch", "counts", "followers", "seen"],
@@ -161,14 +167,14 @@ def _count_words(table: pa.Table) -> pa.Table:
 class _Pairs:
     """The distinct pairs of neighbouring tokens of a batch and where each of them is counted."""
 
-    def __init__(self, part: dict[str, pa.Scalar], words: Discounts, unknown: float, buckets: int):
+    def __init__(self, part: dict[str, pa.Scalar], words: Discounts, buckets: int):
         self.dictionary, codes = _numbers(part["dictionary"], np.uint64), _numbers(part["codes"], np.uint32).astype(np.int64)
         self.ends = _numbers(part["ends"], np.int64)
         answers = sorted(((a["bucket"].as_py(), a["counts"]) for a in part["word_counts"]), key=lambda a: a[0])
         home = np.argsort(self.dictionary % np.uint64(buckets), kind="stable")
         self.counts = np.zeros(len(self.dictionary), np.int64)
-        self.counts[home] = np.concatenate([_numbers(a, np.uint32) for _, a in answers])
-        self.codes, self.chance = codes, _chances(self.counts, words, unknown)
+        self.counts[home] = np.concatenate([_numbers(a, np.int64) for _, a in answers])
+        self.codes, self.chance = codes, _chances(self.counts, words)
         before = np.r_[len(self.dictionary), codes[:-1]]
         before[self.ends[:-1]] = len(self.dictionary)  # the beginning of a text
         pair, self.place = np.unique(before * (len(self.dictionary) + 1) + codes, return_inverse=True)
@@ -184,14 +190,14 @@ class _Pairs:
         self.bucket = (mix(self.first) + mix(self.dictionary[self.second]) % self.split.astype(np.uint64)) % np.uint64(buckets)
 
 
-def _ask_pairs(words: Discounts, unknown: float, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _ask_pairs(words: Discounts, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _rows(batches):
-            p = _Pairs(part, words, unknown, buckets)
+            p = _Pairs(part, words, buckets)
             out = _by_bucket(
                 p.bucket,
                 part["batch"].as_py(),
-                {"first": p.first, "second": _short(p.dictionary[p.second]), "counts": p.trained, "singles": p.counts[p.second].astype(np.uint32), "split": p.split},
+                {"first": p.first, "second": _short(p.dictionary[p.second]), "counts": p.trained, "singles": p.counts[p.second], "split": p.split},
             )
             runs = [_runs(_numbers(x, np.uint64), _numbers(y, np.uint32)) for x, y in zip(out["first"], out["split"], strict=True)]
             packed = {k: _packed([r[i] for r in runs]) for i, k in enumerate(("first", "runs", "split"))}
@@ -223,7 +229,7 @@ def _runs(first: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 _FACTS = GOOD_TURING + 2
 
 
-def _count_pairs(words: Discounts, unknown: float) -> Callable[[pa.Table], pa.Table]:
+def _count_pairs(words: Discounts) -> Callable[[pa.Table], pa.Table]:
     """Add up one bucket of pairs; answer every batch with their counts and the facts about each first word."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -232,14 +238,14 @@ def _count_pairs(words: Discounts, unknown: float) -> Callable[[pa.Table], pa.Ta
         first, second = np.repeat(np.concatenate(firsts), np.concatenate(runs)), np.concatenate(seconds)
         _, at, place = np.unique(mix(first * np.uint64(3) + second), return_index=True, return_inverse=True)
         total = np.bincount(place, np.concatenate(column("counts", np.uint32))).astype(np.int64)
-        chance = _chances(np.concatenate(column("singles", np.uint32))[at].astype(np.int64), words, unknown)
+        chance = _chances(np.concatenate(column("singles", np.int64))[at], words)
         names, owner = np.unique(first[at], return_inverse=True)
         facts = np.zeros((len(names), _FACTS))
         for r in range(1, GOOD_TURING + 1):
             facts[:, r - 1] = np.bincount(owner, total == r, len(names))
         facts[:, GOOD_TURING] = np.bincount(owner, np.where(total > GOOD_TURING, total, 0), len(names))
         facts[:, GOOD_TURING + 1] = np.bincount(owner, np.where(total > 0, chance, 0), len(names))
-        answers = np.split(total[place].astype(np.uint32), np.cumsum([len(x) for x in seconds])[:-1])
+        answers = np.split(total[place], np.cumsum([len(x) for x in seconds])[:-1])
         # Column by column, in which small counts compress well; only words that are split have large ones.
         about = [facts[np.searchsorted(names, x)].astype(np.float32).T for x in firsts]
         # Words that are split get their facts added up over all buckets; they are listed under batch -1.
@@ -272,13 +278,13 @@ def back_off(facts: np.ndarray, pairs: Discounts) -> tuple[np.ndarray, np.ndarra
     return total, np.where(kept > 0, (1 - kept / total) / np.maximum(1 - facts[:, GOOD_TURING + 1], 1e-12), 1.0)
 
 
-def _score(words: Discounts, unknown: float, pairs: Discounts, split: dict[int, np.ndarray], buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(words: Discounts, pairs: Discounts, split: dict[int, np.ndarray], buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _rows(batches):
-            p = _Pairs(part, words, unknown, buckets)
+            p = _Pairs(part, words, buckets)
             answers = sorted(((a["bucket"].as_py(), a["counts"], a["followers"]) for a in part["pair_counts"]), key=lambda a: a[0])
             home = np.argsort(p.bucket, kind="stable")
-            counts = np.concatenate([_numbers(a[1], np.uint32) for a in answers]).astype(np.int64)
+            counts = np.concatenate([_numbers(a[1], np.int64) for a in answers])
             facts = np.concatenate([_numbers(a[2], np.float32).reshape(_FACTS, -1).T for a in answers]).astype(np.float64)
             first = p.first[home]
             new = np.r_[True, (first[1:] != first[:-1]) | (p.bucket[home][1:] != p.bucket[home][:-1])]
@@ -329,13 +335,10 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     counted = stored(batches.mapInArrow(_ask_words(buckets), _WORDS).groupBy("bucket").applyInArrow(_count_words, _ANSWER), "words")
     words = Discounts.of(_seen(counted))
-    # What the discounts of single words leave is the chance of an unknown one.
-    known = counted_mass(_seen(counted), words)
-    unknown = 1 - known if words.total else 1.0
     batches = _answered(batches, counted, "word_counts")
 
-    asked = batches.mapInArrow(_ask_pairs(words, unknown, buckets), _PAIRS)
-    paired = stored(asked.groupBy("bucket").applyInArrow(_count_pairs(words, unknown), _ANSWER), "pairs")
+    asked = batches.mapInArrow(_ask_pairs(words, buckets), _PAIRS)
+    paired = stored(asked.groupBy("bucket").applyInArrow(_count_pairs(words), _ANSWER), "pairs")
     pairs = Discounts.of(_seen(paired))
     split: dict[int, np.ndarray] = {}
     shared = paired.where("batch = -1").select("counts", "followers").toArrow()  # at most a few words for each bucket
@@ -343,7 +346,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         for word, facts in zip(_numbers(names, np.uint64).tolist(), _numbers(about, np.float64).reshape(-1, _FACTS), strict=True):
             split[word] = split.get(word, 0) + facts
     scored = _answered(batches, paired, "pair_counts").mapInArrow(
-        _score(words, unknown, pairs, split, buckets), "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        _score(words, pairs, split, buckets), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     doc_id = F.when(F.col("doc_id") != MISSING, F.col("doc_id")).alias("doc_id")
     return scored.select(doc_id, "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
@@ -351,9 +354,3 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
 #: Stands for a missing id inside packed batches.
 MISSING = -(1 << 63)
-
-
-def counted_mass(seen: list[int], words: Discounts) -> float:
-    """The chance of all known words together."""
-    low = np.arange(1, GOOD_TURING + 1) * np.array(seen[2 : 2 + GOOD_TURING], float)
-    return float((seen[0] - low.sum() + low @ words.factor[1 : GOOD_TURING + 1]) / max(1, seen[0]))

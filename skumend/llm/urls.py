@@ -7,24 +7,30 @@ last ``ORDER`` ones leans on the chance after fewer of them where the longer
 context is rare.  The difference of the two log-likelihoods, divided by the
 length, is compared with a threshold that separates held-out addresses best.
 
-The counts live in tables of fixed size, addressed by a hash of the context,
-so the model doesn't grow with the number of pages.
+Contexts are counted by their very characters, over all addresses with a rule.
+The model keeps each character after a context that makes up at least one in
+``DETAIL`` of all characters counted; rarer ones are left to the shorter
+contexts.  So it has at most ``DETAIL`` entries for each length of context,
+however many pages there are, and no two contexts share a count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skumend.llm.words import mix, slices, text_bytes
+from skumend.llm.storage import stored
+from skumend.llm.words import slices, text_bytes
 
 ORDER = 5
-SLOTS = 1 << 16
+DETAIL = 1 << 17
+#: Characters in context that are added up in a task before they leave it.
+BUFFER = 1 << 22
 #: Weight of the shorter context, in characters seen.
 BACK_OFF = 2.0
 
@@ -56,51 +62,82 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return name, verdict
 
 
-def _contexts(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 0 to ``ORDER`` characters before each one: slots of the context, and of the context with the character."""
-    raw = data[ends[0] : ends[-1]].astype(np.uint64)
+def _contexts(data: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """For 0 to ``ORDER`` characters before each one, a number that spells out their count, them and the character.
+
+    The character takes the lowest 8 bits, each one before it 9, with 0 for the start of the address.
+    """
+    raw = data[ends[0] : ends[-1]].astype(np.int64)
     place = np.arange(len(raw)) - np.repeat(ends[:-1] - ends[0], np.diff(ends))
-    context = np.zeros(len(raw), np.uint64)
+    context = np.zeros(len(raw), np.int64)
     for order in range(ORDER + 1):
         if order:
-            before = np.zeros(len(raw), np.uint64)
-            before[order:] = raw[:-order] + np.uint64(1)
-            before[place < order] = 0  # the start of the address
-            context = mix(context * np.uint64(257) + before)
-        salt = np.uint64(order << 40)
-        slot = lambda h: (mix(h + salt) % np.uint64(SLOTS)).astype(np.int64) + order * SLOTS
-        yield slot(context), slot(context * np.uint64(263) + raw + np.uint64(7)) + (ORDER + 1) * SLOTS
+            before = np.zeros(len(raw), np.int64)
+            before[order:] = raw[:-order] + 1
+            before[place < order] = 0
+            context = context | before << (9 * order - 9)
+        yield (order << 9 * ORDER | context) << 8 | raw
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, 2 * (ORDER + 1) * SLOTS), np.int64)
+    """How often each character follows each context, in blocked and in allowed addresses; added up as far as memory allows."""
+
+    def added() -> pa.RecordBatch:
+        entry, which = np.unique(np.concatenate(seen), return_inverse=True)
+        allowed = np.bincount(which, np.concatenate(sides), len(entry)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(entry), pa.array(np.bincount(which) - allowed), pa.array(allowed)], ["entry", "blocked", "allowed"])
+
+    seen, sides, held = [], [], 0
     for batch in batches:
         data, ends = text_bytes(batch["address"])
-        allowed = batch["allowed"].to_numpy(zero_copy_only=False).astype(int)
+        allowed = batch["allowed"].to_numpy(zero_copy_only=False)
         for a, b in slices(ends):
-            side = np.repeat(allowed[a:b], np.diff(ends[a : b + 1]))
-            for pair in _contexts(data, ends[a : b + 1]):
-                for slot in pair:
-                    for k in (0, 1):
-                        total[k] += np.bincount(slot[side == k], minlength=total.shape[1])
-    for k in (0, 1):
-        used = np.flatnonzero(total[k])
-        yield pa.RecordBatch.from_arrays([pa.array(used + k * total.shape[1]), pa.array(total[k][used])], ["slot", "n"])
+            for part in _contexts(data, ends[a : b + 1]):
+                seen.append(part)
+                sides.append(np.repeat(allowed[a:b], np.diff(ends[a : b + 1])))
+                held += len(part)
+            if held > BUFFER:
+                yield added()
+                seen, sides, held = [], [], 0
+    if held:
+        yield added()
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts of the blocked and the allowed addresses, and the least score of an address worth fetching."""
+    """Entries of blocked and of allowed addresses, and the least score of an address worth fetching.
+
+    ``entries`` are sorted and closed by one that never occurs.  ``counts`` and
+    ``totals`` have a row for each kind: how often the character follows the
+    context, and how often any character of the model does.
+    """
 
+    entries: np.ndarray
     counts: np.ndarray
-    threshold: float
+    totals: np.ndarray
+    threshold: float = 0.0
+
+    @classmethod
+    def of(cls, entries: np.ndarray, counts: np.ndarray) -> UrlModel:
+        order = np.argsort(entries)
+        entries, counts = entries[order], counts[:, order]
+        _, context = np.unique(entries >> 8, return_inverse=True)
+        totals = np.array([np.bincount(context, c)[context] if len(c) else c for c in counts])
+        pad = lambda x: np.pad(x, ((0, 0), (0, 1))).astype(np.float64)
+        return cls(np.append(entries, np.iinfo(np.int64).max), pad(counts), pad(totals))
 
     def score(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Mean log-likelihood ratio per character; 0 for empty addresses."""
         chance = np.full((2, int(ends[-1] - ends[0])), 1 / 256)
-        for context, pair in _contexts(data, ends):
+        for seen in _contexts(data, ends):
+            entry, which = np.unique(seen, return_inverse=True)
+            at = np.searchsorted(self.entries, entry)
+            near = np.searchsorted(self.entries, entry >> 8 << 8)  # the first entry of the same context, if there is one
+            same = self.entries[near] >> 8 == entry >> 8
+            found = self.entries[at] == entry
             for k in (0, 1):
-                chance[k] = (self.counts[k][pair] + BACK_OFF * chance[k]) / (np.maximum(self.counts[k][context], self.counts[k][pair]) + BACK_OFF)
+                count, total = self.counts[k][at] * found, self.totals[k][near] * same
+                chance[k] = (count[which] + BACK_OFF * chance[k]) / (total[which] + BACK_OFF)
         ratio = np.concatenate([[0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))])
         places = ends - ends[0]
         return (ratio[places[1:]] - ratio[places[:-1]]) / np.maximum(np.diff(ends), 1)
@@ -125,10 +162,13 @@ def train(labelled: DataFrame) -> UrlModel:
     Without addresses of both kinds the threshold is 0.
     """
     held = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    rows = labelled.where(~held).mapInArrow(_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * (ORDER + 1) * SLOTS, np.float32)
-    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    model = UrlModel(counts.reshape(2, -1), 0.0)
+    seen = labelled.where(~held).mapInArrow(_counts, "entry long, blocked long, allowed long")
+    counted = stored(seen.groupBy("entry").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")), "contexts")
+    both = F.col("blocked") + F.col("allowed")
+    # Each character is counted once for every length of context.
+    characters = (counted.agg(F.sum(both)).first()[0] or 0) // (ORDER + 1)
+    kept = counted.where(both * DETAIL >= characters).toArrow()
+    model = UrlModel.of(kept["entry"].to_numpy(), np.array([kept["blocked"].to_numpy(), kept["allowed"].to_numpy()]))
     bins = _scored(labelled.where(held), model).groupBy("allowed", F.round(F.greatest(F.least("url_score", F.lit(5.0)), F.lit(-5.0)), 2).alias("s")).count()
     good, bad = {}, {}
     for row in bins.collect():  # at most 1,001 scores for each kind
@@ -139,7 +179,7 @@ def train(labelled: DataFrame) -> UrlModel:
     scores = sorted({*good, *bad})
     best = max(range(len(scores)), key=lambda i: right(scores[i]))
     # Half way to the next lower score.
-    return UrlModel(model.counts, (scores[max(0, best - 1)] + scores[best]) / 2)
+    return replace(model, threshold=(scores[max(0, best - 1)] + scores[best]) / 2)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

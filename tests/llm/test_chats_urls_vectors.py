@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skumend.llm.chat import END, START, TEXT, format_chats, read_turns
 from skumend.llm.neighbours import nearest_vectors
-from skumend.llm.urls import Rule, judge_urls
+from skumend.llm.urls import BACK_OFF, ORDER, Rule, judge_urls, train
 
 
 def test_chats_read_back_exactly(spark):
@@ -45,6 +49,44 @@ def test_the_url_model_follows_the_rules_examples(spark):
     assert np.mean([r["verdict"] == ("allow" if r["page_id"] % 2 else "block") for r in judged]) > 0.95
 
 
+def plain_chances(addresses: list[str], address: str) -> float:
+    """Log-likelihood of an address after those given, from counts in a dictionary keyed by context and character."""
+    seen = Counter()
+    for a in addresses:
+        for i, c in enumerate(a):
+            for n in range(ORDER + 1):
+                seen[("^" * ORDER + a)[i + ORDER - n : i + ORDER], c] += 1
+    total = Counter()
+    for (context, _), n in seen.items():
+        total[context] += n
+    score = 0.0
+    for i, c in enumerate(address):
+        chance = 1 / 256
+        for n in range(ORDER + 1):
+            context = ("^" * ORDER + address)[i + ORDER - n : i + ORDER]
+            chance = (seen[context, c] + BACK_OFF * chance) / (total[context] + BACK_OFF)
+        score += math.log(chance)
+    return score
+
+
+def test_url_scores_equal_those_of_plain_counts(spark):
+    good, bad = ([f"{w}{i}.org/{w}/{i * i}" for i in range(60)] for w in ("news", "ads"))
+    rows = [(a, True) for a in good] + [(a, False) for a in bad]
+    labelled = spark.createDataFrame(rows, "address string, allowed boolean")
+    used = {r["address"] for r in labelled.where(F.pmod(F.xxhash64("address"), F.lit(5)) != 0).collect()}
+    model = train(labelled)
+    for address in ("news7.org/new", "x", "ads1.org/news/é", ""):
+        data = np.frombuffer(address.encode(), np.uint8)
+        latin = address.encode().decode("latin-1")
+        expected = [plain_chances([a for a in side if a in used], latin) for side in (good, bad)]
+        found = model.score(data, np.array([0, len(data)]))[0]
+        assert found == pytest.approx((expected[0] - expected[1]) / max(1, len(data)))
+
+
+def test_empty_pages(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string"), [Rule("org", "/", "allow")]).count() == 0
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 16)).astype(np.float32)
