@@ -36,6 +36,8 @@ SLOTS = 1 << 24
 BITS = 1 << 27
 #: Phrase codes that are added up in a task before they leave it.
 BUFFER = 1 << 22
+#: Size of the names that are held in a task.
+NAME_BYTES = 64 << 20
 _NEVER = 255
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,17 +157,34 @@ def _scan(scan: int, longest: int, table: Callable[[], np.ndarray]) -> Callable[
     return run
 
 
+class _Tally:
+    """Counts of named phrases in compact arrays, sorted by code."""
+
+    def __init__(self) -> None:
+        self.codes, self.counts, self.names = np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.large_binary())
+
+    def add(self, codes: np.ndarray, counts: np.ndarray, name: Callable[[int], bytes]) -> None:
+        """Add different phrases; ``name`` spells the i-th of them and is only asked for new ones."""
+        old = np.isin(codes, self.codes)
+        self.counts[np.searchsorted(self.codes, codes[old])] += counts[old]
+        new = np.flatnonzero(~old)
+        spelled = pa.array([name(i) for i in new.tolist()], pa.large_binary())
+        order = np.argsort(np.r_[self.codes, codes[new]])
+        self.codes, self.counts = np.r_[self.codes, codes[new]][order], np.r_[self.counts, counts[new]][order]
+        self.names = pa.concat_arrays([self.names, spelled]).take(pa.array(order))
+
+    def full(self) -> bool:
+        return len(self.codes) > BUFFER // 4 or self.names.nbytes > NAME_BYTES
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([self.names.cast(pa.large_string()).cast(pa.string()), pa.array(self.counts)], ["name", "n"])
+
+
 def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count the phrases found by their words, each named by language and phrase; the empty phrase stands for all words."""
 
-    def rows(counts: list[tuple[np.ndarray, np.ndarray]], names: dict[int, bytes]) -> pa.RecordBatch:
-        code, which = np.unique(np.concatenate([c for c, _ in counts]), return_inverse=True)
-        total = np.bincount(which, np.concatenate([n for _, n in counts])).astype(np.int64)
-        named = pa.array([names[c] for c in code.tolist()], pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays([named, pa.array(total)], ["name", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts, names, size = table(), [], {}, 0
+        known, tally = table(), _Tally()
         for batch in batches:
             data, ends = text_bytes(batch["text"])
             langs, spelled = _languages(batch["lang"]), batch["lang"].to_pylist()
@@ -175,12 +194,9 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                 if not len(words.codes):
                     continue
                 raw, part = words.raw.tobytes(), words.codes
-                per_text = np.bincount(words.text, minlength=b - a)
-                for lang in set(spelled[a:b]):
-                    total = int(per_text[[s == lang for s in spelled[a:b]]].sum())
-                    key = hash_bytes(b"\0" + lang.encode())
-                    names[key] = lang.encode() + b"\t"
-                    counts.append((np.array([key], np.uint64), np.array([total])))
+                own, which = np.unique(np.array(heads[a:b], object), return_inverse=True)
+                totals = np.bincount(which, np.bincount(words.text, minlength=b - a)).astype(np.int64)
+                tally.add(np.array([hash_bytes(b"\0" + head) for head in own], np.uint64), totals, own.__getitem__)
                 frequent = is_frequent(known, part)
                 for length in range(1, longest + 1):
                     if length > 1:
@@ -193,17 +209,18 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                         frequent[frequent] = is_frequent(known, part[frequent])
                     at = np.flatnonzero(frequent)
                     code, first, count = np.unique(part[at], return_index=True, return_counts=True)
-                    counts.append((code, count))
-                    for c, i in zip(code.tolist(), at[first].tolist(), strict=True):
-                        if c not in names:
-                            phrase = b" ".join(raw[words.starts[i] : words.stops[i + length - 1]].lower().split())
-                            names[c] = heads[a + words.text[i]] + phrase
-                    size += len(code)
-                if size > BUFFER or len(names) > BUFFER // 4:
-                    yield rows(counts, names)
-                    counts, names, size = [], {}, 0
-        if counts:
-            yield rows(counts, names)
+
+                    def name(i: int, first: np.ndarray = at[first], length: int = length) -> bytes:
+                        start = first[i]
+                        phrase = raw[words.starts[start] : words.stops[start + length - 1]].lower().split()
+                        return heads[a + words.text[start]] + b" ".join(phrase)
+
+                    tally.add(code, count, name)
+                if tally.full():
+                    yield tally.rows()
+                    tally = _Tally()
+        if len(tally.codes):
+            yield tally.rows()
 
     return run
 
