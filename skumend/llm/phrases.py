@@ -165,11 +165,13 @@ class _Tally:
 
     def add(self, codes: np.ndarray, counts: np.ndarray, name: Callable[[int], bytes]) -> None:
         """Add different phrases; ``name`` spells the i-th of them and is only asked for new ones."""
-        old = np.isin(codes, self.codes)
-        self.counts[np.searchsorted(self.codes, codes[old])] += counts[old]
+        at = np.searchsorted(self.codes, codes)
+        old = at < len(self.codes)
+        old[old] = self.codes[at[old]] == codes[old]
+        self.counts[at[old]] += counts[old]
         new = np.flatnonzero(~old)
         spelled = pa.array([name(i) for i in new.tolist()], pa.large_binary())
-        order = np.argsort(np.r_[self.codes, codes[new]])
+        order = np.argsort(np.r_[self.codes, codes[new]], kind="stable")  # merges two sorted runs
         self.codes, self.counts = np.r_[self.codes, codes[new]][order], np.r_[self.counts, counts[new]][order]
         self.names = pa.concat_arrays([self.names, spelled]).take(pa.array(order))
 
