@@ -25,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,28 +159,57 @@ def _scan(scan: int, longest: int, table: Callable[[], np.ndarray]) -> Callable[
 
 
 class _Tally:
-    """Counts of named phrases in compact arrays, sorted by code."""
+    """Counts of named phrases in compact arrays: names and counts as they came, and their places by code."""
 
     def __init__(self) -> None:
-        self.codes, self.counts, self.names = np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.large_binary())
+        self.codes, self.places, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.names: list[pa.Array] = []
 
-    def add(self, codes: np.ndarray, counts: np.ndarray, name: Callable[[int], bytes]) -> None:
-        """Add different phrases; ``name`` spells the i-th of them and is only asked for new ones."""
+    def add(self, codes: np.ndarray, counts: np.ndarray, names: Callable[[np.ndarray], pa.Array]) -> None:
+        """Add different phrases; ``names`` spells those at the given places and is only asked for new ones."""
         at = np.searchsorted(self.codes, codes)
         old = at < len(self.codes)
         old[old] = self.codes[at[old]] == codes[old]
-        self.counts[at[old]] += counts[old]
+        self.counts[self.places[at[old]]] += counts[old]
         new = np.flatnonzero(~old)
-        spelled = pa.array([name(i) for i in new.tolist()], pa.large_binary())
+        self.names.append(names(new))
         order = np.argsort(np.r_[self.codes, codes[new]], kind="stable")  # merges two sorted runs
-        self.codes, self.counts = np.r_[self.codes, codes[new]][order], np.r_[self.counts, counts[new]][order]
-        self.names = pa.concat_arrays([self.names, spelled]).take(pa.array(order))
+        self.codes = np.r_[self.codes, codes[new]][order]
+        self.places = np.r_[self.places, len(self.counts) + np.arange(len(new))][order]
+        self.counts = np.r_[self.counts, counts[new]]
 
     def full(self) -> bool:
-        return len(self.codes) > BUFFER // 4 or self.names.nbytes > NAME_BYTES
+        return len(self.codes) > BUFFER // 4 or sum(n.nbytes for n in self.names) > NAME_BYTES
 
     def rows(self) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([self.names.cast(pa.large_string()).cast(pa.string()), pa.array(self.counts)], ["name", "n"])
+        names = pa.concat_arrays(self.names).cast(pa.large_string()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([names, pa.array(self.counts)], ["name", "n"])
+
+
+class _Spelling:
+    """Names of the phrases of ``words``: the head of their text, then the words in lower case with one blank between."""
+
+    def __init__(self, words: Words, heads: list[bytes]):
+        self.owner, self.heads = words.text, pa.array(heads, pa.large_binary())
+        sizes = words.stops - words.starts + 1
+        self.begin = np.r_[0, np.cumsum(sizes)]
+        lower = np.frombuffer(words.raw.tobytes().lower() + b" ", np.uint8)
+        self.text = lower[_ranges(words.starts, sizes)]
+        self.text[self.begin[1:] - 1] = 32
+
+    def names(self, first: np.ndarray, length: int) -> pa.Array:
+        """Names of the phrases of ``length`` words that begin with the words at ``first``."""
+        sizes = self.begin[first + length] - 1 - self.begin[first]
+        ends, text = np.r_[0, np.cumsum(sizes)], self.text[_ranges(self.begin[first], sizes)]
+        phrases = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+        heads = self.heads.take(pa.array(self.owner[first]))
+        return pc.binary_join_element_wise(heads, phrases, pa.scalar(b"", pa.large_binary()))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -195,10 +225,11 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                 words = Words(data, ends[a : b + 1], langs[a:b])
                 if not len(words.codes):
                     continue
-                raw, part = words.raw.tobytes(), words.codes
+                spelling, part = _Spelling(words, heads[a:b]), words.codes
                 own, which = np.unique(np.array(heads[a:b], object), return_inverse=True)
                 totals = np.bincount(which, np.bincount(words.text, minlength=b - a)).astype(np.int64)
-                tally.add(np.array([hash_bytes(b"\0" + head) for head in own], np.uint64), totals, own.__getitem__)
+                codes = np.array([hash_bytes(b"\0" + head) for head in own], np.uint64)
+                tally.add(codes, totals, lambda new, own=own: pa.array(own[new].tolist(), pa.large_binary()))
                 frequent = is_frequent(known, part)
                 for length in range(1, longest + 1):
                     if length > 1:
@@ -211,13 +242,7 @@ def _recount(longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterato
                         frequent[frequent] = is_frequent(known, part[frequent])
                     at = np.flatnonzero(frequent)
                     code, first, count = np.unique(part[at], return_index=True, return_counts=True)
-
-                    def name(i: int, first: np.ndarray = at[first], length: int = length) -> bytes:
-                        start = first[i]
-                        phrase = raw[words.starts[start] : words.stops[start + length - 1]].lower().split()
-                        return heads[a + words.text[start]] + b" ".join(phrase)
-
-                    tally.add(code, count, name)
+                    tally.add(code, count, lambda new, first=at[first], length=length: spelling.names(first[new], length))
                 if tally.full():
                     yield tally.rows()
                     tally = _Tally()
