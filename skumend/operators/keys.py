@@ -8,6 +8,7 @@ NULLs last, so the same batch always yields the same keys.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,29 @@ def rekey_duplicates(
     )
 
 
+def free_keys(
+    batch: DataFrame, taken: DataFrame, key: str = "sku", order_by: Sequence[str] | None = None, marker: str = DUP_MARKER
+) -> DataFrame:
+    """Keep every row of ``batch`` under a key that neither ``taken`` nor another row holds.
+
+    The first row of a key keeps it if ``taken`` lacks it.  The others get
+    ``key + marker + number``, counting on from the largest number (of up to
+    eighteen digits) that either table already has behind that key.  What is
+    known of each key is added up before the shuffle, so a hot key costs no more than others.
+    """
+    parts = f"(?s)^(.*){re.escape(marker)}([0-9]{{1,18}})\\z"
+    held = taken.select(key, F.lit(True).alias("_held"), F.lit(0).cast("long").alias("_last"))
+    numbers = taken.select(key).unionByName(batch.select(key)).where(F.col(key).rlike(parts)).select(
+        F.regexp_extract(key, parts, 1).alias(key),
+        F.lit(False).alias("_held"),
+        F.regexp_extract(key, parts, 2).cast("long").alias("_last"),
+    )
+    known = held.unionByName(numbers).groupBy(key).agg(F.max("_held").alias("_held"), F.max("_last").alias("_last"))
+    rows = number_occurrences(batch, key, order_by).join(known, key, "left").na.fill({"_held": False, "_last": 0})
+    occurrence = F.when((F.col("rn") == 1) & ~F.col("_held"), 1).otherwise(F.col("_last") + F.col("rn") + F.col("_held").cast("int"))
+    return rows.select(*[suffixed_key(F.col(c), occurrence, marker).alias(c) if c == key else F.col(c) for c in batch.columns])
+
+
 def distinct_on(
     df: DataFrame,
     key: str = "sku",

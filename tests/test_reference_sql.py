@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skumend.plans import feed_audit, ingest, key_repair, merging, summaries
+from skumend.plans import feed_audit, ingest, key_repair, merging, purchases, summaries
 from skumend.plans.reference_sql import available, reference_sql
 from skumend.streaming import stream_ingest
 from tests.helpers import assert_same
@@ -27,6 +27,7 @@ QUERIES = {
     "ingest_deliveries_in_order": merging.ingest_deliveries_in_order,
     "products_by_delivery_lineage": merging.products_by_delivery_lineage,
     "ingest_run": ingest.ingest_run,
+    "ingest_keep_all_purchases": purchases.ingest_keep_all_purchases,
     "ingest_run_summary": ingest.ingest_run_summary,
     "ingest_run_report": ingest.ingest_run_report,
     "count_by": summaries.count_by,
