@@ -10,7 +10,7 @@ rare part are never counted at all.
 Which phrases have reached the threshold is kept in a table of fixed size,
 ``SLOTS`` bytes, that every task gets.  Two phrases may share its slots; then one
 of them is counted earlier than need be, or in vain, but none is missed.  The
-scans count 64-bit codes of phrases; a last scan counts the phrases found by
+scans count hashed codes of phrases; a last scan counts the phrases found by
 their words, so the results are exact.  It picks them with a finer table, of one
 bit for each of ``BITS`` slots, that holds the frequent phrases alone.
 
@@ -40,6 +40,9 @@ BUFFER = 1 << 22
 #: Size of the names that are held in a task.
 NAME_BYTES = 64 << 20
 _NEVER = 255
+#: Phrases have codes of 59 bits; the scan a phrase started with fits above them.
+_CODE_BITS = np.uint64(59)
+_CODE = (np.uint64(1) << _CODE_BITS) - np.uint64(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # Signs between which no phrase runs on become line feeds; words end there and at blanks.
@@ -56,12 +59,12 @@ class Words:
         self.text = np.repeat(np.arange(len(langs)), np.diff(bounds))
         # Both parts only grow, so two words have the same sum only within one piece of one text.
         self.piece = np.cumsum(self.raw == 10)[self.starts] + self.text if len(words) else self.text
-        self.codes = mix(words + langs[self.text])
+        self.codes = mix(words + langs[self.text]) & _CODE
 
     def longer(self, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the phrases of ``length`` words, from ``codes`` of those one word shorter, and which lie in one piece."""
         whole = self.piece[: len(self.piece) - length + 1] == self.piece[length - 1 :]
-        return mix(codes[:-1] * _ODD + self.codes[length - 1 :]), whole
+        return mix(codes[:-1] * _ODD + self.codes[length - 1 :]) & _CODE, whole
 
 
 def slots(codes: np.ndarray, size: int = SLOTS) -> tuple[np.ndarray, np.ndarray]:
@@ -118,17 +121,18 @@ def hash_bytes(name: bytes) -> int:
     return value
 
 
-def _added(codes: list[np.ndarray], starts: list[np.ndarray]) -> pa.RecordBatch:
-    code, first, count = np.unique(np.concatenate(codes), return_index=True, return_counts=True)
-    start = np.concatenate(starts)[first]
-    return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(start), pa.array(count)], ["code", "start", "n"])
+def _added(codes: list[np.ndarray]) -> pa.RecordBatch:
+    """Sums of codes that hold the scan they started with in their top bits: plain numbers sort fastest."""
+    both, count = np.unique(np.concatenate(codes), return_counts=True)
+    code, start = (both & _CODE).view(np.int64), (both >> _CODE_BITS).astype(np.int16)
+    return pa.RecordBatch.from_arrays([pa.array(code), pa.array(start), pa.array(count)], ["code", "start", "n"])
 
 
 def _scan(scan: int, longest: int, table: Callable[[], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count, in one shard, all phrases that take part in this scan."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, codes, starts, held = table(), [], [], 0
+        known, codes, held = table(), [], 0
         for batch in batches:
             data, ends = text_bytes(batch["text"])
             langs = _languages(batch["lang"])
@@ -137,23 +141,21 @@ def _scan(scan: int, longest: int, table: Callable[[], np.ndarray]) -> Callable[
                 part = words.codes
                 if scan < SHARDS:
                     codes.append(part)
-                    starts.append(np.zeros(len(part), np.int16))
                     held += len(part)
                 for length in range(2, longest + 1):
                     if len(part) < 2:
                         break
                     since = reached(known, part)
-                    start = np.maximum(since[:-1], since[1:]).astype(np.int16) + 1
+                    start = np.maximum(since[:-1], since[1:]).astype(np.uint64) + np.uint64(1)
                     part, whole = words.longer(part, length)
                     due = whole & (start <= scan) & (scan < start + SHARDS)
-                    codes.append(part[due])
-                    starts.append(start[due])
+                    codes.append(part[due] | start[due] << _CODE_BITS)
                     held += len(codes[-1])
                 if held > BUFFER:
-                    yield _added(codes, starts)
-                    codes, starts, held = [], [], 0
+                    yield _added(codes)
+                    codes, held = [], 0
         if codes:
-            yield _added(codes, starts)
+            yield _added(codes)
 
     return run
 
@@ -257,6 +259,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     The empty phrase of each language counts all its words.
     """
+    if SHARDS * longest > 32:
+        raise ValueError("the scans of phrases this long don't fit into their codes")
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts = stored_in_parts(texts.withColumn("shard", (F.monotonically_increasing_id() % SHARDS).cast("int")), "shards", "shard")
