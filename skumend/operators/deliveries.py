@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skumend.operators.keys import distinct_on, number_occurrences, rekey_duplicates
 from skumend.operators.merge import upsert
-from skumend.operators.ranking import running_total
+from skumend.operators.ranking import materialise, running_total
 from skumend.operators.summary import count_by
 from skumend.schemas import PRODUCT_COLUMNS, RECORD_ORDER
 
@@ -364,3 +364,54 @@ def run_writes(records: DataFrame, runs: DataFrame) -> DataFrame:
     rekeyed = rekey_duplicates(batches, "sku", RECORD_ORDER, partition_by=["delivery_id"])
     written = distinct_on(rekeyed, "sku", RECORD_ORDER, partition_by=["delivery_id"])
     return written.join(runs.select("delivery_id", "delivered_at"), "delivery_id")
+
+
+def run_reports(products: DataFrame, summary: DataFrame, records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per staged delivery, in the order of the runs, what its run did and how large both tables were after it.
+
+    Table sizes are running totals: products grow by the inserted rows.  The
+    summary changes when a name is first among the products after a run: its
+    stored rows (several for NULL) then give way to one.  For a name of the
+    stored products that is the first run, unless that run took all of them.
+    """
+    runs = deliveries.where(F.col("status") == "staged").select(*_ORDER)
+    numbered = number_occurrences(runs.withColumn("_all", F.lit(0)), "_all", _ORDER).select(*_ORDER, F.col("rn").alias("run"))
+    numbered = materialise(numbered)
+    writes = with_held_row(all_writes(records, deliveries), products).join(numbered.select("delivery_id", "run"), "delivery_id")
+    writes = materialise(writes.select("run", "sku", "name", "held", F.struct("name", "description").alias("new")))
+
+    taken = writes.where("run = 1 and held is not null").select(F.col("held.name").alias("name"), F.lit(-1).alias("n"))
+    left = products.select("name", F.lit(1).alias("n")).unionByName(taken).groupBy("name").agg(F.sum("n").alias("n")).where("n > 0")
+    seen = left.select("name", F.lit(1).cast("long").alias("run")).unionByName(writes.select("name", "run"))
+    seen = seen.groupBy("name").agg(F.min("run").alias("run"))
+    stored = summary.groupBy(F.col("name").alias("_name")).agg(F.count("*").alias("_rows"))
+    gained = seen.join(stored, F.col("name").eqNullSafe(F.col("_name")), "left").groupBy("run").agg(
+        F.sum(1 - F.coalesce("_rows", F.lit(0))).alias("_names")
+    )
+
+    received = records.groupBy("delivery_id").agg(F.count("*").alias("_received"), F.count_distinct("sku").alias("_skus"))
+    new, equal = F.col("held").isNull(), _same_values("new", "held")
+    effects = writes.groupBy("run").agg(
+        F.count("*").alias("_written"), F.count_if(new).alias("inserted"), F.count_if(~new & equal).alias("unchanged")
+    )
+    report = numbered.join(received, "delivery_id", "left").join(effects, "run", "left").join(gained, "run", "left").na.fill(0)
+    report = report.select(
+        "run",
+        "delivery_id",
+        (F.col("_received") - F.col("_skus")).alias("duplicates_before"),
+        (F.col("_received") - F.col("_written")).alias("duplicates_after"),
+        "inserted",
+        (F.col("_written") - F.col("inserted") - F.col("unchanged")).alias("changed"),
+        "unchanged",
+        "_names",
+        F.lit(0).alias("_all"),
+    )
+    report = running_total(report, ["_all"], ["run"], "inserted", "_added")
+    report = running_total(report, ["_all"], ["run"], "_names", "_added_names")
+    sizes = products.agg(F.count("*").alias("_products")).crossJoin(summary.agg(F.count("*").alias("_summary")))  # one row
+    return report.crossJoin(F.broadcast(sizes)).select(
+        F.col("run").cast("int").alias("run"),
+        *["delivery_id", "duplicates_before", "duplicates_after", "inserted", "changed", "unchanged"],
+        (F.col("_products") + F.col("_added")).alias("product_rows"),
+        (F.col("_summary") + F.col("_added_names")).alias("summary_rows"),
+    )

@@ -86,3 +86,9 @@ def late_file_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products rows that late files set back to older values, with the newest export's values."""
     _, records, deliveries = _replay_inputs(spark, data_dir)
     return dl.late_repairs(records, deliveries)
+
+
+def delivery_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run log of the replay: per staged file, repeated keys, rows added and changed, and the sizes of both tables."""
+    products, records, deliveries = _replay_inputs(spark, data_dir)
+    return dl.run_reports(products, summary_table(spark, data_dir), records, deliveries)

@@ -15,10 +15,10 @@ def _order_key(record):
     return (name is None, name or "", description is None, description or "")
 
 
-def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None, skipped_file=None):
+def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None, skipped_file=None, reports=None):
     """Products and summary after all runs; ``history`` gets (delivery, records, written rows, rows they replaced).
 
-    Deliveries of ``skipped_file`` are left out.
+    Deliveries of ``skipped_file`` are left out.  ``reports`` gets one log line for each run.
     """
     rows = pq.read_table(f"{data_dir}/feed_rows.parquet").to_pylist()
     deliveries = pq.read_table(f"{data_dir}/feed_deliveries.parquet").to_pylist()
@@ -44,9 +44,13 @@ def python_replay(data_dir, order=("delivered_at", "delivery_id"), history=None,
             first.setdefault(rec[1], rec)
         if history is not None:
             history.append((run["delivery_id"], len(batch), first, {k: products.get(k) for k in first}))
+        inserted, equal = sum(k not in products for k in first), sum(products.get(k) == row for k, row in first.items())
         products.update(first)
         fresh = Counter(p[0] for p in products.values())
         summary = [s for s in summary if s[0] not in fresh] + list(fresh.items())
+        if reports is not None:
+            counts = (len(batch) - len(by_sku), len(batch) - len(first), inserted, len(first) - inserted - equal, equal)
+            reports.append((len(reports) + 1, run["delivery_id"], *counts, len(products), len(summary)))
     return Counter(products.values()), Counter(summary)
 
 
@@ -117,3 +121,10 @@ def test_effects_of_single_deliveries_match_a_run_by_run_replay(spark, data_root
         equal = sum(before[sku] == row for sku, row in written.items())
         impact.add((copy, original, len(written), equal, len(written) - equal))
     assert {tuple(r) for r in merging.resent_delivery_impact(spark, data_dir).collect()} == impact
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_reports_match_a_run_by_run_replay(spark, data_root, folder):
+    reports = []
+    python_replay(f"{data_root}/{folder}", reports=reports)
+    assert sorted(tuple(r) for r in merging.delivery_run_reports(spark, f"{data_root}/{folder}").collect()) == reports
