@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,16 @@ def benchmark_leaks_in_documents(spark: SparkSession, data_dir: str) -> DataFram
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def _counts(found: Column, kinds: Sequence[str]) -> list[Column]:
+    """How often each kind occurs in ``found``, an array of places in ``kinds``."""
+
+    def count(place: int) -> Column:
+        # A default argument would not do: Spark passes the element's index to a function's second parameter.
+        return F.size(F.filter(found, lambda kind: kind == place)).cast("long")
+
+    return [count(place).alias(f"n_{kind}") for place, kind in enumerate(kinds)]
+
+
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each document: counts by known form, and the places of all."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -71,7 +83,7 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"])))
 
     known = F.filter("secrets", lambda s: s["rank"] < 3)
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(secrets.KINDS[:3])]
+    counts = _counts(F.col("secrets.rank"), secrets.KINDS[:3])
     return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
 
 
