@@ -121,10 +121,7 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
 
     known = F.filter("spans", lambda s: s["kind"] < personal_data.LEARNED)
-    counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(personal_data.KINDS[: personal_data.LEARNED])
-    ]
+    counts = _counts(F.col("spans.kind"), personal_data.KINDS[: personal_data.LEARNED])
     return found.select("doc_id", *counts, F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
+from skumend.llm.jobs import personal_data_in_documents
 from skumend.llm.personal_data import KINDS, personal_data
 
 FORMS = {
@@ -70,3 +72,15 @@ def test_rows_without_or_with_the_same_id_are_kept_apart(spark):
     found = sorted((r["doc_id"] or 0, spans(r)) for r in personal_data(docs).collect())
     assert found == [(0, [(0, "email", 6)]), (1, []), (1, [(0, "ip", 7)]), (1, [(0, "ip", 7)])]
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_known_forms_are_counted_by_kind(spark, scratch):
+    # Addresses and numbers made up for the test.
+    texts = ["a@b.cc d@e.ff 1.2.3.4", "4111 1111 1111 1111 +1 555 010 0001, +1 555 010 0002", "1.1.1.1 1.1.1.2 1.1.1.3", "none", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for row in personal_data_in_documents(spark, scratch).collect():
+        known = plain(texts[row["doc_id"]])
+        assert {k: row[f"n_{k}"] for k in FORMS} == {k: sum(kind == k for _, kind, _ in known) for k in FORMS}
+        places = ",".join(f"{kind}:{start}:{end}" for start, kind, end in known)
+        assert row["base_sha256"] == hashlib.sha256(places.encode()).hexdigest()
