@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skumend.operators.ranking import occurrence_number
@@ -17,11 +17,15 @@ def _deletion_keys(names: DataFrame) -> DataFrame:
     If a character is replaced, both names are equal without that place.  If one
     is inserted, the longer name without it is the shorter name.
     """
-    places = F.sequence(F.lit(1), F.length("name"))
-    rest = F.concat(F.expr("left(name, i - 1)"), F.expr("substring(name, i + 1)"))
-    cut = names.where(F.length("name") > 0).select("name", F.explode(places).alias("i")).withColumn("rest", rest)
-    keys = F.array(F.xxhash64("i", "rest"), F.xxhash64("rest"))
-    return cut.select("name", F.explode(keys).alias("key")).unionByName(names.select("name", F.xxhash64("name").alias("key")))
+    name = F.col("name")
+
+    def keys(i: Column) -> Column:
+        rest = F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))
+        return F.array(F.xxhash64(i, rest), F.xxhash64(rest))
+
+    places = F.when(F.length(name) > 0, F.sequence(F.lit(1), F.length(name))).otherwise(F.array().cast("array<int>"))
+    found = F.concat(F.flatten(F.transform(places, keys)), F.array(F.xxhash64(name)))
+    return names.select("name", F.explode(F.array_distinct(found)).alias("key"))
 
 
 def _half_keys(names: DataFrame) -> DataFrame:
@@ -41,11 +45,14 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     Returns ``name``, the first by code point, and ``similar_name``.
     """
     names = names.select("name").where("name is not null").distinct()
+    # Names are small, but have two keys for each character: without this, a few tasks would make the keys of all.
+    # Dealt by the name itself, they would stay where ``distinct`` left them.
+    names = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), F.xxhash64("name"))
     long = F.length("name") > MAX_DELETIONS
     # Names around the limit get both kinds of keys, as their partner may lie on its other side.
     keys = _deletion_keys(names.where(F.length("name") <= MAX_DELETIONS + 1)).unionByName(_half_keys(names.where(long)))
-    keys = keys.distinct()
-    pairs = keys.join(keys.select("key", F.col("name").alias("similar_name")), "key").where("name < similar_name")
+    # Spark takes the keys to be as small as the names and would send them to every task.
+    pairs = keys.hint("merge").join(keys.select("key", F.col("name").alias("similar_name")), "key").where("name < similar_name")
     # Equal hashes and equal halves are no proof.
     return pairs.select("name", "similar_name").where(F.levenshtein("name", "similar_name", 1) == 1).distinct()
 

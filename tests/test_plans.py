@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from skumend.operators.similar import one_edit_apart
 from skumend.plans import key_repair, merging, summaries
 
 
@@ -44,3 +45,9 @@ def test_key_check_is_pushed_to_the_scan(spark, data_root):
     batch = feed_batch(read_table(spark, f"{data_root}/sf0.001", "feed_rows"))
     plan = plan_text(batch.where(F.col("sku").isNull()))
     assert "IsNull(sku)" in plan
+
+
+def test_names_are_dealt_out_before_their_keys_are_made(spark):
+    plan = plan_text(one_edit_apart(spark.createDataFrame([("Ann",), ("Anne",)], "name string")))
+    # Only partitions asked for by number stay apart however small the names are.
+    assert "REPARTITION_BY_NUM" in plan and "SortMergeJoin" in plan
