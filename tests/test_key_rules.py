@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skumend.operators import keys, merge, summary
-from skumend.operators.ranking import occurrence_number
+from skumend.operators.ranking import materialise, occurrence_number
 from skumend.plans.ingest import NullKeyError, apply_batch, ingest
 from skumend.schemas import PRODUCT, SUMMARY
 
@@ -147,6 +147,21 @@ def test_rekey_until_unique_resolves_collisions(spark):
     assert rows(out.select("name", "description")) == [("Ann", "x"), ("Bo", "y"), ("Cy", "z")]
 
 
+def test_later_renaming_passes_store_only_what_still_repeats(spark, monkeypatch):
+    stored = []
+
+    def counted(df):
+        found = materialise(df)
+        stored.append(found.count())
+        return found
+
+    monkeypatch.setattr(keys, "materialise", counted)
+    others = [("Di", f"j{i}", "w") for i in range(100)]
+    df = products(spark, [("Ann", "k", "x"), ("Bo", "k", "y"), ("Cy", "k-dup-1", "z"), *others])
+    assert keys.rekey_until_unique(df, "sku", ["name", "description"]).select("sku").distinct().count() == 103
+    assert stored[0] == 103 and max(stored[1:]) == 2
+
+
 def test_duplicate_count_counts_surplus_rows(spark):
     df = products(spark, [("a", "k", "1"), ("b", "k", "2"), ("c", "k", "3"), ("d", None, "4"), ("e", None, "5")])
     assert keys.duplicate_count(df).first()["duplicates"] == 3
