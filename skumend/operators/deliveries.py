@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skumend.functions.columns import asc_last
 from skumend.operators.keys import distinct_on, number_occurrences, rekey_duplicates
 from skumend.operators.merge import upsert
 from skumend.operators.ranking import materialise, running_total
@@ -274,13 +275,15 @@ def with_held_row(writes: DataFrame, products: DataFrame) -> DataFrame:
     """``writes`` with ``held``: the name and description its key had just before, NULL if the key was new.
 
     That is the row of the write before it, or else the row in ``products``.
+    A run writes a key once, so a key has no more writes than there are
+    deliveries, however many records it has: a plain window takes them in order.
     """
     values = F.struct("name", "description")
     columns = ["sku", *_ORDER, "name", "description"]
-    numbered = number_occurrences(writes.select(*columns), "sku", columns[1:])
-    before = numbered.select("sku", (F.col("rn") + 1).alias("rn"), values.alias("_written"))
-    stored = products.select("sku", values.alias("_stored"))
-    linked = numbered.join(before, ["sku", "rn"], "left").join(stored, "sku", "left")
+    in_order = Window.partitionBy("sku").orderBy(*asc_last(columns[1:]))
+    before = F.when(F.col("sku").isNotNull(), F.lag(values).over(in_order))
+    numbered = writes.select(*columns, before.alias("_written"), F.row_number().over(in_order).alias("rn"))
+    linked = numbered.join(products.select("sku", values.alias("_stored")), "sku", "left")
     return linked.select(*columns, F.when(F.col("rn") == 1, F.col("_stored")).otherwise(F.col("_written")).alias("held"))
 
 

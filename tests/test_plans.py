@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from skumend.operators.deliveries import with_held_row
 from skumend.operators.similar import one_edit_apart
 from skumend.plans import key_repair, merging, summaries
 
@@ -51,3 +52,13 @@ def test_names_are_dealt_out_before_their_keys_are_made(spark):
     plan = plan_text(one_edit_apart(spark.createDataFrame([("Ann",), ("Anne",)], "name string")))
     # Only partitions asked for by number stay apart however small the names are.
     assert "REPARTITION_BY_NUM" in plan and "SortMergeJoin" in plan
+
+
+def test_held_rows_are_found_in_one_pass_over_the_writes(spark, scratch):
+    row = ("Ann", "k", "x", 1)
+    writes = spark.createDataFrame([row], "name string, sku string, description string, delivery_id long")
+    writes.selectExpr("*", "timestamp'2026-01-01' as delivered_at").write.parquet(f"{scratch}/writes")
+    products = spark.createDataFrame([row[:3]], "name string, sku string, description string")
+    held = with_held_row(spark.read.parquet(f"{scratch}/writes"), products)
+    assert plan_text(held).count("FileScan parquet") == 1
+    assert held.first()["held"].asDict() == {"name": "Ann", "description": "x"}
