@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from skumend.operators.deliveries import with_held_row
+from skumend.operators.ranking import hot_groups
 from skumend.operators.similar import one_edit_apart
 from skumend.plans import key_repair, merging, summaries
 
@@ -62,3 +63,10 @@ def test_held_rows_are_found_in_one_pass_over_the_writes(spark, scratch):
     held = with_held_row(spark.read.parquet(f"{scratch}/writes"), products)
     assert plan_text(held).count("FileScan parquet") == 1
     assert held.first()["held"].asDict() == {"name": "Ann", "description": "x"}
+
+
+def test_large_groups_are_known_after_one_pass(spark, scratch):
+    spark.createDataFrame([("k",)] * 9 + [("j",)] * 4 + [(None,)] * 8, "sku string").write.parquet(f"{scratch}/rows")
+    hot = hot_groups(spark.read.parquet(f"{scratch}/rows"), ["sku"], 3, hot_rows=2)
+    assert {r["sku"] for r in hot.collect()} == {"k", None}
+    assert "FileScan" not in plan_text(hot)
