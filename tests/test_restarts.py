@@ -9,7 +9,7 @@ import pytest
 
 from skumend.operators.keys import rekey_until_unique
 from skumend.operators.profile import heavy_hitters
-from skumend.plans.ingest import IngestStopped, ingest
+from skumend.plans.ingest import IngestStopped, ingest, same_rows
 from skumend.schemas import PRODUCT
 from skumend.sources.tables import VersionWriter, committed
 from skumend.streaming.landing import run_landing_stream
@@ -135,3 +135,19 @@ def test_each_version_comes_with_its_summary(spark, scratch):
         for _ in range(2):  # the second call finds nothing new
             state = run_feed_stream(spark, f"{scratch}/feed", manifest(spark, 1, 2), base, f"{scratch}/work", summary=summary)
             assert values(read_latest(spark, state, "summary")) == sorted(expected[day - 1], key=str)
+
+
+def test_two_tables_are_compared_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    table = lambda rows: spark.createDataFrame(rows, "name string, n int").mapInPandas(seen, "name string, n int")
+    rows = [("Ann", 1), ("Ann", 1), (None, None)]
+    assert same_rows(table(rows), table(rows[::-1]))
+    assert read.value == 2 * len(rows)
+    assert not same_rows(table(rows), table([rows[0], rows[2], rows[2]]))
+    assert not same_rows(table(rows), table(rows[1:])) and not same_rows(table(rows[1:]), table(rows))
