@@ -354,17 +354,18 @@ def all_writes(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return run_writes(records, runs)
 
 
-def run_writes(records: DataFrame, runs: DataFrame) -> DataFrame:
+def run_writes(records: DataFrame, runs: DataFrame, record_id: Sequence[str] = ()) -> DataFrame:
     """The rows each delivery's run upserts: ``name, sku, description, delivery_id, delivered_at``.
 
     ``runs`` is ``(delivery_id, delivered_at)``; records of other deliveries
     are ignored.  A run renames its own records (the n-th of a SKU gets
-    ``-dup-<n-1>``) and keeps the first record per resulting SKU.
+    ``-dup-<n-1>``) and keeps the first record per resulting SKU.  With
+    ``record_id``, the columns that tell the records of a delivery apart,
+    ``records`` may hold copies, which count once.
     """
-    batches = records.join(runs.select("delivery_id"), "delivery_id", "left_semi").select(
-        "delivery_id", *PRODUCT_COLUMNS
-    )
-    rekeyed = rekey_duplicates(batches, "sku", RECORD_ORDER, partition_by=["delivery_id"])
+    columns = ["delivery_id", *PRODUCT_COLUMNS]
+    batches = records.join(runs.select("delivery_id"), "delivery_id", "left_semi").select(*columns, *record_id)
+    rekeyed = rekey_duplicates(batches, "sku", RECORD_ORDER, partition_by=["delivery_id"], distinct=bool(record_id)).select(*columns)
     written = distinct_on(rekeyed, "sku", RECORD_ORDER, partition_by=["delivery_id"])
     return written.join(runs.select("delivery_id", "delivered_at"), "delivery_id")
 

@@ -182,8 +182,8 @@ def publish_records(
     if fresh.isEmpty() and listed.isEmpty():
         return
     # Copies of a (delivery_id, line_no) carry the same values.
-    affected = records.join(listed, "delivery_id", "left_semi").select(*RECORD_KEY, *PRODUCT_COLUMNS).distinct()
-    apply_run_writes(writer, prev, run_writes(affected, runs))
+    affected = records.join(listed, "delivery_id", "left_semi")
+    apply_run_writes(writer, prev, run_writes(affected, runs, record_id=["line_no"]))
     writer.write("pending", open_ids.join(runs, "delivery_id", "left_anti"))
     writer.write("applied", spark.createDataFrame([(newest,)], "arrival long"))
     writer.commit()

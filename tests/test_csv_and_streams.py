@@ -169,3 +169,13 @@ def test_landing_stream_quarantines_bad_files(spark, scratch):
     # Files already processed are not processed again.
     again = run_landing_stream(spark, f"{scratch}/land", deliveries, base, f"{scratch}/work")
     assert read_latest(spark, again, "quarantine").count() == 1
+
+
+def test_a_run_drops_copies_of_staged_records(spark):
+    from skumend.operators.deliveries import run_writes
+
+    records = [(1, 1, "Ann", "k", "x"), (1, 2, "Ann", "k", "x"), (2, 1, "Ann", "k", "x")] * 2
+    feed = spark.createDataFrame(records, "delivery_id long, line_no int, name string, sku string, description string")
+    runs = spark.sql("select id delivery_id, timestamp'2026-01-01' delivered_at from range(1, 3)")
+    written = run_writes(feed, runs, record_id=["line_no"])
+    assert sorted((r["delivery_id"], r["sku"]) for r in written.collect()) == [(1, "k"), (1, "k-dup-1"), (2, "k")]

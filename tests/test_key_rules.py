@@ -252,3 +252,14 @@ def test_listings_of_a_stored_version(spark, scratch):
     assert [r[:2] for r in shown] == [(x, i) for x in ("counts", "products", "summary") for i in (1, 2)]
     assert [r[2:] for r in shown[4:]] == [("a", None, None, 2), ("b", None, None, 1)]
     assert {r[2:5] for r in shown[2:4]} <= set(rows(result.products))
+
+
+@pytest.mark.parametrize("hot_rows", [3, 10**6])
+def test_copies_of_a_record_are_dropped_while_it_is_numbered(spark, hot_rows):
+    # Two records of k are alike but for their line; every record came twice.
+    records = [(1, "Ann", "k", "x"), (2, "Ann", "k", "x"), (3, "Bo", "k", None), (1, "Cy", "j", "z")]
+    df = spark.createDataFrame(records * 2, "line_no int, name string, sku string, description string")
+    numbered = occurrence_number(df, ["sku"], ["name", "description"], num_partitions=3, hot_rows=hot_rows, distinct=True)
+    if hot_rows > len(records):
+        assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r["sku"], r["name"], r["rn"]) for r in numbered.collect()) == [("j", "Cy", 1), ("k", "Ann", 1), ("k", "Ann", 2), ("k", "Bo", 3)]
