@@ -25,7 +25,7 @@ from skumend.sources.csv_feed import bad_records, csv_scan, delivery_of_file, qu
 from skumend.sources.feed import pending_deliveries, staged_deliveries
 from skumend.sources.tables import Version, VersionWriter
 from skumend.streaming.landing import LANDED_FILE_SCHEMA, QUARANTINE_SCHEMA, landed_records
-from skumend.streaming.stream_ingest import FEED_ROWS_SCHEMA, RECORD_KEY, apply_run_writes, load_state, parquet_stream
+from skumend.streaming.stream_ingest import FEED_ROWS_SCHEMA, apply_run_writes, load_state, parquet_stream
 from skumend.streaming.versions import ArrivalLog, latest_version, run_until_done, version_path
 
 MANIFEST_SCHEMA = "delivery_id bigint, file_name string, delivered_at timestamp, status string"
@@ -71,15 +71,16 @@ def publish_feed(spark: SparkSession, logs: dict[str, ArrivalLog], state_dir: st
     due = writer.write("open", fresh.unionByName(waiting).distinct())
     runs = staged_deliveries(manifest).select("delivery_id", "delivered_at")
     staged = records.join(due.join(runs, "delivery_id", "left_semi"), "delivery_id", "left_semi")
-    staged = staged.select(*RECORD_KEY, *PRODUCT_COLUMNS).distinct().select("delivery_id", *PRODUCT_COLUMNS)
 
     files = logs["files"].rows(spark).where(F.col("arrival") > before["files"]).select("path", "delivery_id")
     files = writer.write("files", files if last is None else files.unionByName(last.read(spark, "waiting")))
     listed = pending_deliveries(manifest)
     landed, rejected = _file_writes(spark, writer, files.join(listed, "delivery_id", "left_semi"), manifest)
 
-    both = staged.unionByName(landed.select("delivery_id", *PRODUCT_COLUMNS))
-    apply_run_writes(writer, prev, run_writes(both, manifest.select("delivery_id", "delivered_at")))
+    # Staged records may have arrived twice; equal rows of a file are records of their own.
+    dated = manifest.select("delivery_id", "delivered_at")
+    writes = run_writes(staged, dated, record_id=["line_no"]).unionByName(run_writes(landed, dated))
+    apply_run_writes(writer, prev, writes)
     stored = spark.createDataFrame([], QUARANTINE_SCHEMA) if last is None else last.read(spark, "quarantine")
     writer.write("quarantine", stored.unionByName(rejected))
     writer.write("pending", due.join(runs, "delivery_id", "left_anti"))
