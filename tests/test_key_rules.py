@@ -263,3 +263,14 @@ def test_copies_of_a_record_are_dropped_while_it_is_numbered(spark, hot_rows):
     if hot_rows > len(records):
         assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r["sku"], r["name"], r["rn"]) for r in numbered.collect()) == [("j", "Cy", 1), ("k", "Ann", 1), ("k", "Ann", 2), ("k", "Bo", 3)]
+
+
+def test_a_stored_feed_is_not_stored_again(spark, scratch, monkeypatch):
+    records = [(1, 1, "Ann", "k", "x"), (1, 2, "Ann", "k", "x"), (1, 2, "Ann", "k", "x")]
+    feed = spark.createDataFrame(records, "delivery_id long, line_no int, name string, sku string, description string")
+    monkeypatch.setattr("skumend.plans.ingest.stage_batch", None)
+    result = ingest(spark, feed, f"{scratch}/out", record_id=["delivery_id", "line_no"])
+    assert rows(result.products) == [("Ann", "k", "x"), ("Ann", "k-dup-1", "x")]
+    assert result.report.first()["duplicates_before"] == 1
+    with pytest.raises(NullKeyError):
+        ingest(spark, feed.withColumn("sku", F.lit(None).cast("string")), f"{scratch}/none", record_id=["delivery_id", "line_no"])
