@@ -265,6 +265,25 @@ def test_copies_of_a_record_are_dropped_while_it_is_numbered(spark, hot_rows):
     assert sorted((r["sku"], r["name"], r["rn"]) for r in numbered.collect()) == [("j", "Cy", 1), ("k", "Ann", 1), ("k", "Ann", 2), ("k", "Bo", 3)]
 
 
+@pytest.mark.parametrize("most", [0, 10**6])
+def test_only_clashing_keys_are_reduced_after_renaming(spark, monkeypatch, most):
+    monkeypatch.setattr(keys, "MAX_SENT_KEYS", most)
+    reduced = []
+
+    def counted(df, *args):
+        reduced.append(df.count())
+        return distinct_on(df, *args)
+
+    distinct_on = keys.distinct_on
+    monkeypatch.setattr(keys, "distinct_on", counted)
+    batch = [("Ann", "k", "x"), ("Bo", "k", "y"), ("Cy", "k-dup-1", "z"), ("Di", "j", None), ("Ed", "j", None), ("Fay", None, "a"), ("Gus", None, "b")]
+    rekeyed = keys.rekey_duplicates(products(spark, batch), "sku", ["name", "description"])
+    first = keys.first_per_new_key(rekeyed, "sku", ["name", "description"])
+    assert rows(first) == rows(distinct_on(rekeyed, "sku", ["name", "description"]))
+    # Clashes are k-dup-1 and the NULL key; too many of them to send add j-dup-1.
+    assert reduced == [4 if most else 5]
+
+
 def test_a_stored_feed_is_not_stored_again(spark, scratch, monkeypatch):
     records = [(1, 1, "Ann", "k", "x"), (1, 2, "Ann", "k", "x"), (1, 2, "Ann", "k", "x")]
     feed = spark.createDataFrame(records, "delivery_id long, line_no int, name string, sku string, description string")
