@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from skumend.operators import deliveries as dl
 from skumend.operators import history
+from skumend.operators.keys import first_per_new_key
 from skumend.operators.merge import upsert
 from skumend.operators.summary import count_by
-from skumend.plans.ingest import repaired_batch, stage_batch
-from skumend.schemas import PRODUCT, PRODUCT_COLUMNS
+from skumend.plans.ingest import rekeyed_batch
+from skumend.schemas import PRODUCT, PRODUCT_COLUMNS, RECORD_ORDER
 from skumend.sources.buckets import create_buckets, differences, upsert_buckets
-from skumend.sources.feed import products_table, read_table, staged_deliveries, staged_records
-from skumend.sources.tables import Version, VersionWriter, scratch_dir
+from skumend.sources.feed import RECORD_ID, products_table, read_table, staged_deliveries, staged_records
+from skumend.sources.tables import Version, VersionWriter, scratch_dir, write_table
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +81,25 @@ def products_without_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_back_file(spark, applied, given, file_name, scratch_dir(spark, "version")).read(spark, "products")
 
 
-def changes_by_run(spark: SparkSession, products: DataFrame, batches: Sequence[DataFrame]) -> DataFrame:
+#: Products in one bucket when a table is created; runs may add as many again.
+BUCKET_ROWS = 500_000
+
+
+def changes_by_run(
+    spark: SparkSession, products: DataFrame, batches: Sequence[DataFrame], record_id: Sequence[str] = RECORD_ID
+) -> DataFrame:
     """Merge batches one after another into ``products`` and list what each run changed.
 
     Every run renames its repeated SKUs and stores a version of its own.  Columns:
     ``version`` (from 1), ``sku``, ``change``, and the values before and after.
+    A batch that has the columns ``record_id`` is a stored table (see ``rekeyed_batch``).
     """
-    version = create_buckets(products.select(*PRODUCT_COLUMNS), scratch_dir(spark, "products"))
+    buckets = max(16, products.count() // BUCKET_ROWS)
+    version = create_buckets(products.select(*PRODUCT_COLUMNS), scratch_dir(spark, "products"), buckets=buckets)
     found = None
     for number, batch in enumerate(batches, start=1):
-        _, first = repaired_batch(stage_batch(batch))
+        _, rekeyed = rekeyed_batch(batch, record_id if set(record_id) <= set(batch.columns) else ())
+        first = first_per_new_key(write_table(rekeyed, scratch_dir(spark, "rekeyed")), "sku", RECORD_ORDER)
         before, version = version, upsert_buckets(spark, version, scratch_dir(spark, "products"), first.select(*PRODUCT_COLUMNS))
         changed = differences(spark, before, version, PRODUCT).select(F.lit(number).alias("version"), "*")
         found = changed if found is None else found.unionByName(changed)

@@ -19,17 +19,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skumend.operators.merge import upsert
+from skumend.operators.keys import MAX_SENT_KEYS
 from skumend.sources.tables import VersionWriter, committed
 
 BUCKETS = 64
-#: A batch of up to this many keys is sent to all tasks, so that the table isn't shuffled for it.
-MAX_SENT_KEYS = 1_000_000
 
 _BUCKET = "bucket_no"
 _LAYOUT = "bucket int, folder string, n_rows long, digest string"
@@ -66,13 +65,18 @@ def read_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return _read(spark, schema, layout(spark, path))
 
 
-def _write(spark: SparkSession, path: str, rows: DataFrame, key: str, kept: Mapping[int, Bucket], buckets: int) -> None:
-    """Store ``rows`` as new buckets of a version that takes all other buckets from ``kept``."""
+def _placed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` with the number of each row's bucket, the rows of a bucket in one task."""
+    return _numbered(df, key, buckets).repartition(buckets, _BUCKET)
+
+
+def _write(spark: SparkSession, path: str, placed: DataFrame, kept: Mapping[int, Bucket], buckets: int) -> None:
+    """Store ``placed`` rows as new buckets of a version that takes all other buckets from ``kept``."""
     writer = VersionWriter(spark, path)
-    placed = _numbered(rows, key, buckets).repartition(buckets, _BUCKET)
     written = writer.write("rows", placed, partition_by=[_BUCKET])
     # Sums don't depend on the order of rows; two independent ones make up the digest.
-    values = [F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)") for seed in (1, 2)]
+    columns = [c for c in placed.columns if c != _BUCKET]
+    values = [F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns))).cast("decimal(38,0)") for seed in (1, 2)]
     sums = written.groupBy(_BUCKET).agg(F.count("*").alias("n"), *[F.sum(v).alias(f"s{i}") for i, v in enumerate(values)])
     found = {i: kept.get(i, Bucket(None, 0, "")) for i in range(buckets)}
     for r in sums.collect():  # one row for each bucket
@@ -84,7 +88,7 @@ def _write(spark: SparkSession, path: str, rows: DataFrame, key: str, kept: Mapp
 
 def create_buckets(df: DataFrame, path: str, key: str = "sku", buckets: int = BUCKETS) -> str:
     """Store ``df``, which holds each key once, as the first version of a table in buckets; returns ``path``."""
-    _write(df.sparkSession, path, df, key, {}, buckets)
+    _write(df.sparkSession, path, _placed(df, key, buckets), {}, buckets)
     return path
 
 
@@ -101,10 +105,13 @@ def upsert_buckets(spark: SparkSession, previous: str, path: str, batch: DataFra
     old = _read(spark, batch.schema, touched)
     if sum(r["count"] for r in sizes) <= MAX_SENT_KEYS:
         kept = old.join(F.broadcast(batch.select(key)), key, "left_anti").select(*batch.columns)
-        merged = kept.unionByName(batch)
+        merged = _placed(kept.unionByName(batch), key, len(before))
     else:
-        merged = upsert(old, batch, key)
-    _write(spark, path, merged, key, {i: b for i, b in before.items() if i not in touched}, len(before))
+        # Old and new rows of a key meet in their bucket, so they are moved once.
+        both = old.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        newest = F.max("_new").over(Window.partitionBy(_BUCKET, key))
+        merged = _placed(both, key, len(before)).withColumn("_newest", newest).where("_new = _newest").drop("_new", "_newest")
+    _write(spark, path, merged, {i: b for i, b in before.items() if i not in touched}, len(before))
     return path
 
 
@@ -112,15 +119,20 @@ def differences(spark: SparkSession, old: str, new: str, schema: StructType, key
     """Rows that differ between two versions of a table: ``key``, ``change`` and the values before and after.
 
     ``change`` is ``inserted``, ``changed`` or ``deleted``; values compare exactly,
-    NULL equal to NULL.  Buckets with equal contents are not read.
+    NULL equal to NULL.  Buckets with equal contents are not read.  A key is in the
+    same bucket of both versions, so each bucket is compared by one task and no row is moved.
     """
     before, after = layout(spark, old), layout(spark, new)
     if len(before) != len(after):
         raise ValueError("the versions have different numbers of buckets")
     differ = [i for i in after if before[i] != after[i] and (before[i].n_rows, before[i].digest) != (after[i].n_rows, after[i].digest)]
     values = [f.name for f in schema if f.name != key]
-    sides = [_read(spark, schema, {i: side[i] for i in differ}).select(key, F.struct(*values).alias(name)) for side, name in ((before, "_old"), (after, "_new"))]
-    both = sides[0].join(sides[1], key, "full_outer")
+
+    def rows(side: Mapping[int, Bucket], chosen: list[int], name: str) -> DataFrame:
+        return _read(spark, schema, {i: side[i] for i in chosen}).select(key, F.struct(*values).alias(name)).coalesce(1)
+
+    pairs = [rows(before, one, "_old").join(rows(after, one, "_new"), key, "full_outer") for one in [[i] for i in differ] or [[]]]
+    both = reduce(DataFrame.unionByName, pairs)
     change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted").otherwise("changed")
     return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(
         key, change.alias("change"), *[F.col(f"_old.{v}").alias(f"old_{v}") for v in values], *[F.col(f"_new.{v}").alias(v) for v in values]

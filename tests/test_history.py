@@ -112,3 +112,16 @@ def test_silences_of_sources(spark):
         ("a", at(53), at(77.5), 88_200), ("a", at(77.5), None, 189_000), ("b", at(0), at(100), 360_000), ("b", at(100), None, 108_000),
         ("c", at(99), None, 111_600), ("late", at(10), at(40), 108_000), ("late", at(40), None, 324_000),
     }
+
+
+def test_versions_in_buckets_are_compared_where_they_lie(spark, scratch, monkeypatch):
+    monkeypatch.setattr("skumend.sources.buckets.MAX_SENT_KEYS", 2)
+    rows = [(f"n{i}", f"k{i}", None) for i in range(50)]
+    first = create_buckets(spark.createDataFrame(rows, PRODUCT), f"{scratch}/1", buckets=4)
+    batch = [("new", f"k{i}", "") for i in range(45, 55)]
+    second = upsert_buckets(spark, first, f"{scratch}/2", spark.createDataFrame(batch, PRODUCT))
+    assert {tuple(r) for r in read_buckets(spark, second, PRODUCT).collect()} == {*rows[:45], *batch}
+    changes = differences(spark, first, second, PRODUCT)
+    assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+    kinds = Counter((r["change"], r["old_name"] is None, r["name"]) for r in changes.collect())
+    assert kinds == {("changed", False, "new"): 5, ("inserted", True, "new"): 5}
