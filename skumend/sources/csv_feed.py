@@ -162,6 +162,26 @@ def delivery_of_file(df: DataFrame, column: str = "delivery_id") -> DataFrame:
     return df.withColumn(column, F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).cast("long"))
 
 
+def changed_rows(read: dict[str, DataFrame], source: DataFrame) -> DataFrame:
+    """Rows that a table of ``read`` holds more or less often than ``source``, by their digest, with a column for each table.
+
+    Only SHA-256 digests are compared across tasks, so long texts are not moved.
+    The length before each value keeps neighbouring values apart, and NULL has none.
+    """
+
+    def digests(df: DataFrame, label: str) -> DataFrame:
+        values = [F.col(c).cast("string") for c in source.columns]
+        marked = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+        counts = [F.lit(int(label == name) - int(label == "")).alias(name) for name in read]
+        return df.select(F.unhex(F.sha2(F.concat(*marked), 256)).alias("digest"), *counts)
+
+    sides = digests(source, "")
+    for label, df in read.items():
+        sides = sides.unionByName(digests(df, label))
+    sums = sides.groupBy("digest").agg(*[F.sum(name).alias(name) for name in read])
+    return sums.where(" or ".join(f"{name} != 0" for name in read))
+
+
 def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: StructType = PRODUCT) -> DataFrame:
     """Write ``df`` as plain and as gzip CSV under ``folder`` and read both back.
 
@@ -176,7 +196,8 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: Stru
     csv_write(source, f"{base}/gzip", compression="gzip")
     plain = csv_scan(spark, f"{base}/plain", schema)
     packed = csv_scan(spark, f"{base}/gzip", schema)
-    for label, got in (("plain", plain), ("gzip", packed)):
-        if got.exceptAll(source).limit(1).count() or source.exceptAll(got).limit(1).count():
-            raise ValueError(f"the {label} CSV files do not read back as written")
+    changed = changed_rows({"plain": plain, "gzip": packed}, source).first()
+    if changed is not None:
+        label = "plain" if changed["plain"] else "gzip"
+        raise ValueError(f"the {label} CSV files do not read back as written")
     return packed

@@ -171,6 +171,22 @@ def test_landing_stream_quarantines_bad_files(spark, scratch):
     assert read_latest(spark, again, "quarantine").count() == 1
 
 
+def test_tables_are_compared_without_moving_their_texts(spark, scratch):
+    from skumend.sources.csv_feed import changed_rows
+
+    schema = "name string, sku string, description string"
+    rows = [("a", "k", "long text"), ("a", "k", "long text"), (None, "j", ""), ("ab", "c", "d")]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/source")
+    source = spark.read.parquet(f"{scratch}/source")
+    same = changed_rows({"plain": source, "gzip": source.repartition(3)}, source)
+    assert same.isEmpty()
+    moved = [line for line in same._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert moved and not any("description" in line for line in moved)
+    for other in (rows[1:], [*rows, rows[0]], [*rows[:2], ("", "j", ""), rows[3]], [*rows[:3], ("a", "bc", "d")]):
+        found = changed_rows({"plain": source, "gzip": spark.createDataFrame(other, schema)}, source).collect()
+        assert found and all(r["plain"] == 0 and r["gzip"] != 0 for r in found)
+
+
 def test_a_run_drops_copies_of_staged_records(spark):
     from skumend.operators.deliveries import run_writes
 
